@@ -13,6 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def arriving_files(data_dir: str, name: str) -> str:
+    """Glob of the files of table ``name`` arriving in ``data_dir``: the table's own file or
+    folder and any later ``<name>*.parquet`` beside it."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` with its fixed schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
