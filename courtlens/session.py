@@ -64,3 +64,36 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``courtlens`` importable in Python workers that run its pandas UDFs.
+
+    On a cluster the package should be installed on the executors.  When the shared folder is
+    local (a local session), the package is zipped into it once per application and added with
+    ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    folder = shared_dir(spark)
+    if not (folder.startswith("file:") or folder.startswith("/")):
+        _SHIPPED.add(sc.applicationId)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(run_dir(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "courtlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
