@@ -17,13 +17,18 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Inferring constraints through the wide enriched projection (53 columns, one of them a long
+    # text template) costs seconds per query and can exhaust the heap on self-joins; the jobs state
+    # their NULL filters explicitly instead.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "courtlens",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
