@@ -46,7 +46,8 @@ def parse_seed(c: Column) -> Column:
     The text goes through a wide decimal, because '3.0' is not a valid bigint literal and a
     cast to bigint would silently truncate '2.5'.
     """
-    d = c.try_cast("decimal(38,18)")
+    # Only numeric-looking text is cast: a failed cast per 'nan' row is far slower than a regex test.
+    d = F.when(c.rlike(r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"), c.try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 

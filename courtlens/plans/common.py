@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtlens.operators.clean import matches_clean, players_clean
 from courtlens.operators.enrich import add_percentages, enrich
-from courtlens.sources.tables import read_raw
+from courtlens.sources.schemas import MATCH_KEY
+from courtlens.sources.tables import read_raw, spread
+
+# Partitioning keys for spreading under-partitioned scans of large tables.
+SPREAD_KEYS = {"match_results": MATCH_KEY, "match_changes": MATCH_KEY, "chat_messages": ["conv_id"],
+               "search_requests": ["request_id"], "tool_calls": ["call_id"]}
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_raw(spark, data_dir, name)
+    df = read_raw(spark, data_dir, name)
+    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
 
 
 def clean_matches_df(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matches_clean(read_raw(spark, data_dir, "match_results"))
+    return matches_clean(raw(spark, data_dir, "match_results"))
 
 
 def clean_players_df(spark: SparkSession, data_dir: str) -> DataFrame:
-    return players_clean(read_raw(spark, data_dir, "player_roster"))
+    return players_clean(raw(spark, data_dir, "player_roster"))
 
 
 def with_percentages_df(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,16 @@ def metrics_by_winner_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by(spark, data_dir, ["winner_id"])
 
 
+def metrics_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 29 metrics for each league (as delivered, such as 'atp' and 'wta')."""
+    return _by(spark, data_dir, ["tournament_league"])
+
+
+def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 29 metrics for each calendar month of the match date (first day of the month)."""
+    return _by(spark, data_dir, ["match_month"])
+
+
 def metrics_by_named_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metrics_by_named_filter(with_percentages_df(spark, data_dir))
 
@@ -159,6 +169,8 @@ METRICS_BY_TOURNAMENT_REFERENCE_SQL = _group_sql("tournament_name")
 METRICS_BY_MATCH_DATE_REFERENCE_SQL = _group_sql("match_date")
 METRICS_BY_ENTRY_REFERENCE_SQL = _group_sql("winner_entry, loser_entry")
 METRICS_BY_WINNER_ID_REFERENCE_SQL = _group_sql("winner_id")
+METRICS_BY_LEAGUE_REFERENCE_SQL = _group_sql("tournament_league")
+METRICS_BY_MONTH_REFERENCE_SQL = _group_sql("CAST(date_trunc('month', match_date) AS DATE) AS match_month")
 
 METRICS_BY_NAMED_FILTER_REFERENCE_SQL = with_clean(f"""
 , tagged AS (
