@@ -16,6 +16,10 @@ def player_win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.player_win_loss(clean_matches_df(spark, data_dir))
 
 
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.player_careers(clean_matches_df(spark, data_dir))
+
+
 def top_aces_by_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_aces_by_winner(clean_matches_df(spark, data_dir))
 
@@ -62,6 +66,14 @@ SELECT player_id, CAST(sum(w) AS BIGINT) AS wins, CAST(sum(l) AS BIGINT) AS loss
   UNION ALL SELECT loser_id, 0, 1 FROM clean_matches) WHERE player_id IS NOT NULL GROUP BY player_id
 """)
 
+PLAYER_CAREER_SUMMARY_REFERENCE_SQL = with_clean("""
+SELECT player_id, CAST(count(*) AS BIGINT) AS matches, CAST(sum(w) AS BIGINT) AS wins, CAST(sum(l) AS BIGINT) AS losses,
+  CAST(sum(t) AS BIGINT) AS titles, min(d) AS first_match_date, max(d) AS last_match_date FROM (
+  SELECT winner_id AS player_id, 1 AS w, 0 AS l, CASE WHEN match_round = 'F' THEN 1 ELSE 0 END AS t, match_date AS d
+  FROM clean_matches
+  UNION ALL SELECT loser_id, 0, 1, 0, match_date FROM clean_matches) WHERE player_id IS NOT NULL GROUP BY player_id
+""")
+
 TOP_ACES_BY_WINNER_REFERENCE_SQL = with_clean("""
 SELECT CAST(row_number() OVER (ORDER BY aces DESC, winner_id) AS BIGINT) AS rank, winner_id, aces FROM (
   SELECT winner_id, CAST(sum(winner_aces) AS BIGINT) AS aces FROM clean_matches

@@ -31,3 +31,20 @@ def sql_rows(con, sql):
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=repr)
+
+
+def same_rows(got, expected) -> bool:
+    """Row lists equal, floats to six decimals.  Parallel sums of doubles add in a different order
+    on each engine, so a value on a rounding boundary may land one unit apart in the last place."""
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(got, expected):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1.5e-6):
+                    return False
+            elif x != y:
+                return False
+    return True

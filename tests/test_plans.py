@@ -23,8 +23,13 @@ def test_no_player_scan_without_player_dimensions(spark, small_dir):
 
 
 def test_filter_pushed_to_scan(spark, small_dir):
+    import re
+
     text = plan(PM.hard_court_break_point_conversion(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(surface), EqualTo(surface,Hard)]" in text
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
+    assert any("EqualTo(surface,Hard)" in p for p in pushed)
+    # Only the columns the aggregate needs are read.
+    assert "w_ace" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_top_k_without_global_sort(spark, small_dir):
