@@ -175,6 +175,8 @@ MATCH_DIMENSIONS: dict[str, Callable[[], Column]] = {
         "match_date", "winner_id", "loser_id", "winner_entry", "loser_entry"]},
     "match_year": lambda: F.year(_c("match_date")).cast("bigint"),
     "match_month": lambda: F.trunc(_c("match_date"), "month"),
+    # Lower bound of the winner's five-year age band at the match (20 covers ages 20 to under 25).
+    "winner_age_band": lambda: (F.floor(_c("winner_age") / 5) * 5).cast("bigint"),
 }
 
 # Player dimensions, available for both roles as winner_<name> and loser_<name>.

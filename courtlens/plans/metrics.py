@@ -95,6 +95,11 @@ def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by(spark, data_dir, ["match_month"])
 
 
+def metrics_by_winner_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 29 metrics by the winner's age at the match in five-year bands (NULL when unknown)."""
+    return _by(spark, data_dir, ["winner_age_band"])
+
+
 def metrics_by_named_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metrics_by_named_filter(with_percentages_df(spark, data_dir))
 
@@ -171,6 +176,7 @@ METRICS_BY_ENTRY_REFERENCE_SQL = _group_sql("winner_entry, loser_entry")
 METRICS_BY_WINNER_ID_REFERENCE_SQL = _group_sql("winner_id")
 METRICS_BY_LEAGUE_REFERENCE_SQL = _group_sql("tournament_league")
 METRICS_BY_MONTH_REFERENCE_SQL = _group_sql("CAST(date_trunc('month', match_date) AS DATE) AS match_month")
+METRICS_BY_WINNER_AGE_BAND_REFERENCE_SQL = _group_sql("CAST(floor(winner_age / 5) * 5 AS BIGINT) AS winner_age_band")
 
 METRICS_BY_NAMED_FILTER_REFERENCE_SQL = with_clean(f"""
 , tagged AS (
