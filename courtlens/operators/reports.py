@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from courtlens.functions import players as P
+from courtlens.functions.stats import pct
 
 
 def _ranked(top: DataFrame, order: list, name: str = "rank") -> DataFrame:
@@ -47,6 +48,21 @@ def player_careers(matches: DataFrame) -> DataFrame:
                  F.min("d").alias("first_match_date"), F.max("d").alias("last_match_date")))
 
 
+def player_surface_records(matches: DataFrame) -> DataFrame:
+    """Per player id and surface (NULL surface kept as its own group): matches, wins, losses and
+    the win percentage.  One row per side in a single projection, then one partial-aggregated
+    shuffle on (player, surface)."""
+    sides = F.inline(F.array(
+        F.struct(F.col("winner_id").alias("player_id"), F.lit(1).alias("w")),
+        F.struct(F.col("loser_id").alias("player_id"), F.lit(0).alias("w"))))
+    records = (matches.select("tournament_surface", sides).where(F.col("player_id").isNotNull())
+               .groupBy("player_id", "tournament_surface")
+               .agg(F.count(F.lit(1)).alias("matches"), F.sum("w").cast("bigint").alias("wins")))
+    return records.select("player_id", "tournament_surface", "matches", "wins",
+                          (F.col("matches") - F.col("wins")).alias("losses"),
+                          pct(F.col("wins"), F.col("matches")).alias("win_percentage"))
+
+
 def top_aces_by_winner(matches: DataFrame, k: int = 10) -> DataFrame:
     """The k winner ids with the most aces in their wins; ties by id."""
     totals = (matches.where(F.col("winner_id").isNotNull())

@@ -20,6 +20,10 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.player_careers(clean_matches_df(spark, data_dir))
 
 
+def player_surface_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.player_surface_records(clean_matches_df(spark, data_dir))
+
+
 def top_aces_by_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_aces_by_winner(clean_matches_df(spark, data_dir))
 
@@ -74,6 +78,13 @@ SELECT player_id, CAST(count(*) AS BIGINT) AS matches, CAST(sum(w) AS BIGINT) AS
   UNION ALL SELECT loser_id, 0, 1, 0, match_date FROM clean_matches) WHERE player_id IS NOT NULL GROUP BY player_id
 """)
 
+PLAYER_SURFACE_RECORDS_REFERENCE_SQL = with_clean("""
+SELECT player_id, tournament_surface, matches, wins, matches - wins AS losses, CAST(wins AS DOUBLE) / matches * 100.0 AS win_percentage
+FROM (SELECT player_id, tournament_surface, CAST(count(*) AS BIGINT) AS matches, CAST(sum(w) AS BIGINT) AS wins FROM (
+  SELECT winner_id AS player_id, tournament_surface, 1 AS w FROM clean_matches
+  UNION ALL SELECT loser_id, tournament_surface, 0 FROM clean_matches) WHERE player_id IS NOT NULL GROUP BY ALL)
+""")
+
 TOP_ACES_BY_WINNER_REFERENCE_SQL = with_clean("""
 SELECT CAST(row_number() OVER (ORDER BY aces DESC, winner_id) AS BIGINT) AS rank, winner_id, aces FROM (
   SELECT winner_id, CAST(sum(winner_aces) AS BIGINT) AS aces FROM clean_matches
