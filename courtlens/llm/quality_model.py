@@ -90,6 +90,7 @@ def score(texts: list[str], rows: np.ndarray, bias: float) -> np.ndarray:
         total, count = np.zeros(end - start), np.zeros(end - start, np.int64)
         for numbers, first, last in _row_numbers(texts[start:end]):
             sums = np.concatenate([[0.0], np.cumsum(rows[numbers], dtype=np.float64)])
+            first, last = np.minimum(first, len(numbers)), np.minimum(last, len(numbers))
             total += sums[last] - sums[first]
             count += last - first
         scores.append(total / np.maximum(1, count))
