@@ -32,19 +32,20 @@ def player_win_loss(matches: DataFrame) -> DataFrame:
 
 
 def player_careers(matches: DataFrame) -> DataFrame:
-    """Per player id: matches, wins, losses, titles (final-round wins) and the first and last match
-    dates.  Like the win/loss record, each match becomes one row per side in a single projection
+    """Per player id: matches, wins, losses, titles (finals won, each match counted once however often
+    its row repeats) and the first and last match dates, placeholders before 1950 aside.  Like the win/loss record, each match becomes one row per side in a single projection
     and is folded by a partial aggregate, so a very frequent player costs one row per task."""
-    final = F.col("match_round") == "F"
+    title = F.when(F.col("match_round") == "F", F.struct("tournament_id", "match_id"))
+    date = F.when(F.col("match_date") >= "1950-01-01", F.col("match_date")).alias("d")
     sides = F.inline(F.array(
         F.struct(F.col("winner_id").alias("player_id"), F.lit(1).alias("w"), F.lit(0).alias("l"),
-                 F.when(final, 1).otherwise(0).alias("t"), F.col("match_date").alias("d")),
+                 title.alias("t"), date),
         F.struct(F.col("loser_id").alias("player_id"), F.lit(0).alias("w"), F.lit(1).alias("l"),
-                 F.lit(0).alias("t"), F.col("match_date").alias("d"))))
+                 F.when(F.lit(False), title).alias("t"), date)))
     return (matches.select(sides).where(F.col("player_id").isNotNull())
             .groupBy("player_id")
             .agg(F.count(F.lit(1)).alias("matches"), F.sum("w").cast("bigint").alias("wins"),
-                 F.sum("l").cast("bigint").alias("losses"), F.sum("t").cast("bigint").alias("titles"),
+                 F.sum("l").cast("bigint").alias("losses"), F.count_distinct("t").alias("titles"),
                  F.min("d").alias("first_match_date"), F.max("d").alias("last_match_date")))
 
 

@@ -72,10 +72,11 @@ SELECT player_id, CAST(sum(w) AS BIGINT) AS wins, CAST(sum(l) AS BIGINT) AS loss
 
 PLAYER_CAREER_SUMMARY_REFERENCE_SQL = with_clean("""
 SELECT player_id, CAST(count(*) AS BIGINT) AS matches, CAST(sum(w) AS BIGINT) AS wins, CAST(sum(l) AS BIGINT) AS losses,
-  CAST(sum(t) AS BIGINT) AS titles, min(d) AS first_match_date, max(d) AS last_match_date FROM (
-  SELECT winner_id AS player_id, 1 AS w, 0 AS l, CASE WHEN match_round = 'F' THEN 1 ELSE 0 END AS t, match_date AS d
+  count(DISTINCT t) AS titles, min(d) AS first_match_date, max(d) AS last_match_date FROM (
+  SELECT winner_id AS player_id, 1 AS w, 0 AS l, CASE WHEN match_round = 'F' THEN {'a': tournament_id, 'b': match_id} END AS t,
+    CASE WHEN match_date >= DATE '1950-01-01' THEN match_date END AS d
   FROM clean_matches
-  UNION ALL SELECT loser_id, 0, 1, 0, match_date FROM clean_matches) WHERE player_id IS NOT NULL GROUP BY player_id
+  UNION ALL SELECT loser_id, 0, 1, NULL, CASE WHEN match_date >= DATE '1950-01-01' THEN match_date END FROM clean_matches) WHERE player_id IS NOT NULL GROUP BY player_id
 """)
 
 PLAYER_SURFACE_RECORDS_REFERENCE_SQL = with_clean("""

@@ -24,14 +24,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "courtlens",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "courtlens",
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    Leave ``shuffle_partitions`` to the cluster's own setting, or size it so that a partition of the
+    largest shuffle fits an executor's memory: adaptive execution merges partitions but adds none.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.driver.memory", driver_memory)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

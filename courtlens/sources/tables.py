@@ -24,16 +24,6 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster has cores (a table
-    written as one row group), so its per-row work uses every core.  Scans of large tables are
-    split by the reader already and pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def read_raw_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
     """Read raw table ``name`` as a stream of Parquet files arriving under ``path``."""
@@ -49,7 +39,8 @@ def materialize(df: DataFrame, target: str, partition_by: list[str] | None = Non
     The write replaces the previous version as a whole (a full refresh).  Reading the written
     files back cuts the lineage, so later jobs start from the stored table.
     """
-    writer = df.write.mode("overwrite")
+    # A session may replace only the partitions that are written again; here the others go as well.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

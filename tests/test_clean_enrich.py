@@ -90,10 +90,10 @@ def test_prompt_layout(spark):
 
 
 def test_model_summarizer_skips_null_prompts(spark):
-    calls = []
-
     def factory():
         def model(prompts):
+            if any(p is None for p in prompts):
+                raise ValueError("a missing prompt reached the model")
             return ["summary of " + str(len(p)) for p in prompts]
         return model
 
@@ -101,7 +101,6 @@ def test_model_summarizer_skips_null_prompts(spark):
     rows = df.select("match_duration_minutes", "match_summary").collect()
     by_minutes = {r.match_duration_minutes: r.match_summary for r in rows}
     assert by_minutes[None] is None and by_minutes[100].startswith("summary of")
-    assert not calls
 
 
 def test_players_clean(spark):
