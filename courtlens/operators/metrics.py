@@ -13,10 +13,10 @@ Every metric is an aggregate of a per-match value.  Each one has two forms:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from courtlens.functions import players as P
 from courtlens.functions.stats import both, pct
@@ -181,6 +181,7 @@ MATCH_DIMENSIONS: dict[str, Callable[[], Column]] = {
 
 # Player dimensions, available for both roles as winner_<name> and loser_<name>.
 PLAYER_ATTRIBUTES: dict[str, Callable[[dt.date], Column]] = {
+    "player_id": lambda as_of: _c("player_id"),
     "first_name": lambda as_of: _c("first_name"),
     "last_name": lambda as_of: _c("last_name"),
     "full_name": lambda as_of: P.full_name(_c("first_name"), _c("last_name")),
@@ -218,6 +219,18 @@ def apply_filters(matches: DataFrame, filters: Sequence[str] = ()) -> DataFrame:
     return matches
 
 
+def in_dates(first: dt.date, last: dt.date) -> Column:
+    """Matches from ``first`` to ``last``, both included; never a match without a date."""
+    return F.coalesce(_c("match_date").between(F.lit(first), F.lit(last)), F.lit(False))
+
+
+def with_values(matches: DataFrame, values: Mapping[str, Sequence] | None) -> DataFrame:
+    """The rows whose columns equal one of the values allowed for them; NULL equals none."""
+    for column, allowed in (values or {}).items():
+        matches = matches.where(_c(column).isin(list(allowed)))
+    return matches
+
+
 def visible_players(players: DataFrame, role: str | None) -> DataFrame:
     """Clean players after the row access policy of ``role``."""
     return players.where(P.visible_to(role or "", F.col("country")))
@@ -238,7 +251,8 @@ def metrics_by(matches: DataFrame, by: Sequence[str] = (), metrics: Sequence[str
 
 def metric_query(matches: DataFrame, players: DataFrame | None = None, metrics: Sequence[str] | None = None,
                  by: Sequence[str] = (), filters: Sequence[str] = (), role: str | None = None,
-                 as_of: dt.date = P.DEFAULT_AS_OF) -> DataFrame:
+                 as_of: dt.date = P.DEFAULT_AS_OF, dates: tuple[dt.date, dt.date] | None = None,
+                 values: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Answer a request naming metrics, dimensions, filters and a role.
 
     ``matches`` is the enriched match table and ``players`` the clean player table.  Players are
@@ -246,9 +260,12 @@ def metric_query(matches: DataFrame, players: DataFrame | None = None, metrics:
     unknown and NULL ids keep their match and get NULL attributes).  Exact repeats of a player row
     count once; differing versions of a player each pair with the match.  The row access policy
     of ``role`` is applied to players before the join, so hidden players join as NULL.
+    ``dates`` (first and last day) and ``values`` (allowed values by column) restrict the matches.
     """
     ms = metric_columns(metrics)
-    matches = apply_filters(matches, filters)
+    matches = with_values(apply_filters(matches, filters), values)
+    if dates:
+        matches = matches.where(_c("match_date").between(F.lit(dates[0]), F.lit(dates[1])))
     player_dims = {name: _player_dimension(name) for name in by}
     needed_roles = [r for r in ROLES if any(v and v[0] == r for v in player_dims.values())]
     if not needed_roles:
@@ -301,6 +318,52 @@ def metrics_by_named_filter(matches: DataFrame, metrics: Sequence[str] | None =
     return out.withColumns(fixes).select("filter_name", *[m.name for m in ms])
 
 
+def compare_periods(matches: DataFrame, earlier: tuple[dt.date, dt.date], later: tuple[dt.date, dt.date],
+                    values: Mapping[str, Sequence] | None = None, by: str = "tournament_surface") -> DataFrame:
+    """Every metric in two ranges of dates, which may overlap, for each value of ``by`` found in either.
+
+    Both ranges are aggregated in one pass over the matches.
+    """
+    ranges = {"earlier": in_dates(*earlier), "later": in_dates(*later)}
+    own = with_values(matches, values).where(ranges["earlier"] | ranges["later"])
+    wide = own.groupBy(by).agg(*[m.direct(where).alias(f"{m.name}__{period}") for m in METRICS.values() for period, where in ranges.items()])
+    rows = F.array(*[F.struct(F.lit(name).alias("metric"), *[_c(f"{name}__{period}").cast("double").alias(f"{period}_value") for period in ranges])
+                     for name in METRICS])
+    return wide.select(by, F.inline(rows))
+
+
+# Numeric facts of a match that can be asked for by name.
+FACTS = ["match_duration_minutes", "tournament_best_of_sets", "tournament_draw_size", *[f"{side}_{name}" for side in ROLES for name in [
+    "age", "rank", "rank_points", "seed", "aces", "double_faults", "service_points", "first_serves_in", "first_serve_points_won",
+    "second_serve_points_won", "service_games", "break_points_saved", "break_points_faced"]]]
+
+
+def match_fact_profile(clean: DataFrame, facts: Sequence[str] = tuple(FACTS)) -> DataFrame:
+    """Per named fact how many matches have it, and its range, mean and quartiles.
+
+    A quartile is the smallest known value that enough values do not exceed.  Rows are counted per
+    distinct value before the shuffle, so what is sorted grows with the values a fact takes, not with the matches.
+    """
+    unknown = [name for name in facts if name not in FACTS]
+    if unknown:
+        raise ValueError(f"unknown facts: {unknown}")
+    names = list(dict.fromkeys(facts))
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("fact"), _c(n).cast("double").alias("value")) for n in names]))
+    counted = clean.select(values.alias("v")).groupBy("v.fact", "v.value").agg(F.count("*").alias("n"))
+    known = F.when(_c("value").isNotNull(), _c("n")).otherwise(0)
+    ranked = counted.withColumns({
+        "upto": F.sum(known).over(Window.partitionBy("fact").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
+        "total": F.sum(known).over(Window.partitionBy("fact"))})
+    quartile = lambda share: F.min(F.when(_c("upto") >= share * _c("total"), _c("value")))
+    profile = ranked.groupBy("fact").agg(
+        F.sum(known).alias("known"), F.sum(F.when(_c("value").isNull(), _c("n")).otherwise(0)).alias("missing"),
+        F.min("value").alias("minimum"), quartile(0.25).alias("lower_quartile"), quartile(0.5).alias("median"),
+        quartile(0.75).alias("upper_quartile"), F.max("value").alias("maximum"),
+        F.try_divide(F.sum(_c("value") * _c("n")), F.sum(known)).alias("mean"))
+    every = clean.sparkSession.createDataFrame([(n,) for n in names], "fact string")
+    return every.join(profile, "fact", "left").fillna(0, ["known", "missing"])
+
+
 def format_percentages(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Percentages as display text: half-up to two decimals, exactly two printed, then '%'."""
     from courtlens.functions.stats import two_decimals

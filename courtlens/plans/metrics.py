@@ -3,13 +3,14 @@ under the named filters."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtlens.functions.players import RESTRICTED_ROLE
 from courtlens.operators import metrics as M
-from courtlens.plans.common import clean_players_df, with_percentages_df
+from courtlens.plans.common import clean_matches_df, clean_players_df, with_percentages_df
 from courtlens.plans.sql_common import METRICS_SQL, with_clean
 
 
@@ -104,6 +105,20 @@ def metrics_by_named_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metrics_by_named_filter(with_percentages_df(spark, data_dir))
 
 
+def compare_periods(spark: SparkSession, data_dir: str,
+                    earlier: tuple[dt.date, dt.date] = (dt.date(1991, 1, 1), dt.date(2000, 12, 31)),
+                    later: tuple[dt.date, dt.date] = (dt.date(2015, 1, 1), dt.date(2024, 12, 31)),
+                    values: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Every metric per court surface in two periods, at the top events unless ``values`` says otherwise."""
+    values = {"tournament_level": ["Grand Slam", "Masters"]} if values is None else values
+    return M.compare_periods(with_percentages_df(spark, data_dir), earlier, later, values)
+
+
+def match_fact_profile(spark: SparkSession, data_dir: str, facts: Sequence[str] = tuple(M.FACTS)) -> DataFrame:
+    """How complete each named match fact is and how its values spread."""
+    return M.match_fact_profile(clean_matches_df(spark, data_dir), facts)
+
+
 def _by_players(spark: SparkSession, data_dir: str, by: Sequence[str], role: str | None = None) -> DataFrame:
     return M.metric_query(with_percentages_df(spark, data_dir), clean_players_df(spark, data_dir),
                           by=by, role=role)
@@ -231,3 +246,26 @@ FORMAT_SURFACE_PERCENTAGES_REFERENCE_SQL = with_clean(
     "SELECT tournament_surface, "
     + ", ".join(f"printf('%.2f', floor({n} * 100.0 + 0.5) / 100.0) || '%' AS {n}" for n in M.PERCENT_METRICS)
     + f" FROM (SELECT tournament_surface, {METRICS_SQL} FROM enriched GROUP BY ALL)")
+
+
+def _period_sql(first: str, last: str) -> str:
+    """The metrics by surface in a range of dates, one row per metric."""
+    own = f"match_date BETWEEN DATE '{first}' AND DATE '{last}' AND tournament_level IN ('Grand Slam', 'Masters')"
+    doubles = (f"SELECT tournament_surface, COLUMNS(* EXCLUDE (tournament_surface))::DOUBLE FROM "
+               f"(SELECT tournament_surface, {METRICS_SQL} FROM enriched WHERE {own} GROUP BY tournament_surface)")
+    return f"SELECT * FROM ({doubles}) UNPIVOT INCLUDE NULLS (value FOR metric IN ({', '.join(M.METRICS)}))"
+
+
+COMPARE_PERIODS_REFERENCE_SQL = with_clean(f"""
+, earlier AS ({_period_sql("1991-01-01", "2000-12-31")}), later AS ({_period_sql("2015-01-01", "2024-12-31")})
+SELECT coalesce(e.tournament_surface, l.tournament_surface) AS tournament_surface, coalesce(e.metric, l.metric) AS metric,
+  CASE WHEN e.metric IS NULL AND l.metric IN ('total_matches', 'matches_with_age_advantage', 'total_upsets') THEN 0 ELSE e.value END AS earlier_value,
+  CASE WHEN l.metric IS NULL AND e.metric IN ('total_matches', 'matches_with_age_advantage', 'total_upsets') THEN 0 ELSE l.value END AS later_value
+FROM earlier e FULL JOIN later l ON e.metric = l.metric AND e.tournament_surface IS NOT DISTINCT FROM l.tournament_surface
+""")
+
+MATCH_FACT_PROFILE_REFERENCE_SQL = with_clean(" UNION ALL ".join(
+    f"""SELECT '{fact}' AS fact, count({fact}) AS known, count(*) - count({fact}) AS missing, min({fact})::DOUBLE AS minimum,
+  quantile_disc({fact}, 0.25)::DOUBLE AS lower_quartile, quantile_disc({fact}, 0.5)::DOUBLE AS median,
+  quantile_disc({fact}, 0.75)::DOUBLE AS upper_quartile, max({fact})::DOUBLE AS maximum, avg({fact})::DOUBLE AS mean
+FROM clean_matches""" for fact in M.FACTS))

@@ -44,6 +44,9 @@ SEARCH_REQUESTS = StructType([StructField(n, t, True) for n, t in [
     ("request_id", _L), ("asked_at", TimestampType()), ("query_text", _S), ("round_filter", _S),
     ("tournament_filter", _S), ("level_filter", _S), ("top_k", _L)]])
 
+SUMMARY_CALLS = StructType([StructField(n, t, True) for n, t in [
+    ("call_id", _L), ("called_at", TimestampType()), ("model_id", _S), ("prompt", _S), ("status", _S), ("summary", _S)]])
+
 TERM_SYNONYMS = StructType([StructField(n, _S, True) for n in ["term_kind", "term_name", "synonym"]])
 
 RAW_SCHEMAS = {
@@ -53,5 +56,6 @@ RAW_SCHEMAS = {
     "chat_messages": CHAT_MESSAGES,
     "tool_calls": TOOL_CALLS,
     "search_requests": SEARCH_REQUESTS,
+    "summary_calls": SUMMARY_CALLS,
     "term_synonyms": TERM_SYNONYMS,
 }

@@ -22,7 +22,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["match_results", "player_roster", "match_changes", "chat_messages", "tool_calls",
-              "search_requests", "term_synonyms"]:
+              "search_requests", "summary_calls", "term_synonyms"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
