@@ -1,7 +1,8 @@
 """Main text of web pages by scoring the element tree.
 
 Paragraphs earn points for their length and commas and pass them to the elements around them, less
-for every level up; links count against them.  The element with most points is the article, and its
+for every level up; links count against them.  The element with most points lies in the article, which
+is the `article` or `main` around it, or else what holds its heading and other parts.  Its
 siblings stay where they score alike.  Elements that are page furniture by tag, role or name (menus,
 headers, footers, sidebars, notices, adverts, forms, reader comments) are left out beforehand.
 """
@@ -35,16 +36,22 @@ _NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|s
     (?:$|[\s_-])""", re.X | re.I)
 _ATTRIBUTE = re.compile(r"""([a-z][a-z0-9-]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _LEVELS = 4  # elements around a paragraph that earn points
+_BOXES = frozenset(("div", "td", "center", "article", "main", "body", "html", ""))  # can be an article; others are parts of one
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "points", "chars", "linked", "dropped", "main")
+    __slots__ = ("tag", "parent", "points", "chars", "linked", "dropped", "main", "own_text")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped or bool(parent and parent.dropped)
         self.points, self.chars, self.linked = 0.0, 0, 0
+        self.own_text = False  # holds text beside its inner containers
         self.main = tag in ("article", "main") or bool(parent and parent.main)
 
+    @property
+    def mostly_links(self) -> bool:
+        return self.linked > 0.5 * self.chars
+
 
 def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in _FURNITURE or tag == "header" and not inside_article:
@@ -114,6 +121,21 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
     return blocks, root
 
 
+def _article_around(best: _Element) -> _Element:
+    """The whole article that ``best`` is in."""
+    whole, around = None, best
+    while around is not None:
+        if around.tag == "article" or around.tag == "main" and not around.mostly_links:
+            whole = around
+        around = around.parent
+    if whole is not None:
+        return whole
+    whole = best
+    while (around := whole.parent) is not None and not around.mostly_links and (whole.tag not in _BOXES or around.own_text):
+        whole = around
+    return whole
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has none."""
     blocks, root = _blocks(page)
@@ -121,6 +143,10 @@ def main_text(page: str) -> str:
     for element, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         around = element if element.tag in ("div", "section", "article", "main", "body", "") else element.parent
+        if linked <= 0.5 * len(text):
+            around.own_text = True
+            if element.tag == "h1" and around.parent is not None:  # a title often has a container of its own
+                around.parent.own_text = True
         level = 1
         while around is not None:
             if level <= _LEVELS:
@@ -136,13 +162,14 @@ def main_text(page: str) -> str:
         return (element.points + 10 * (element.tag in ("article", "main"))) * (1 - element.linked / max(1, element.chars))
 
     best = max(scored.values(), key=score)
+    article = _article_around(best)
     limit = 0.2 * score(best)
-    kept = {id(best)} | {i for i, e in scored.items() if e.parent is best.parent and score(e) >= limit}
+    kept = {id(article)} | {i for i, e in scored.items() if e.parent is article.parent and score(e) >= limit}
 
     def stays(element: _Element, text: str, linked: int) -> bool:
         if linked > 0.5 * len(text):
             return False
-        if element.parent is best.parent and element.tag == "p" and len(text) > 80:
+        if element.parent is article.parent and (element.tag == "h1" or element.tag == "p" and len(text) > 80):
             return True
         while element is not None:
             if id(element) in kept:
