@@ -2,8 +2,8 @@
 
 Paragraphs earn points for their length and commas and pass them to the elements around them, less
 for every level up; links count against them.  The element with most points lies in the article, which
-is the `article` or `main` around it, or else what holds its heading and other parts.  Its
-siblings stay where they score alike.  Elements that are page furniture by tag, role or name (menus,
+is the `article` or `main` around it, or else what holds its heading and other parts.  All blocks of
+the article stay, and its siblings where they score alike.  Elements that are page furniture by tag, role or name (menus,
 headers, footers, sidebars, notices, adverts, forms, reader comments) are left out beforehand.
 """
 
@@ -35,6 +35,7 @@ _NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|s
     |related|recommended|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|pagination|pager|widget|toolbar|skip)
     (?:$|[\s_-])""", re.X | re.I)
 _ATTRIBUTE = re.compile(r"""([a-z][a-z0-9-]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_LINK_END = re.compile(r"<(/?)a\b", re.I)
 _LEVELS = 4  # elements around a paragraph that earn points
 _BOXES = frozenset(("div", "td", "center", "article", "main", "body", "html", ""))  # can be an article; others are parts of one
 
@@ -68,7 +69,7 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
     """The page's blocks of text, each with its element and its characters in links, and the root."""
     root = _Element("", None)
     stack, blocks, text, links, at = [root], [], [], 0, 0
-    in_link = 0
+    in_link = closed = False  # closed: the open link has an end tag
 
     def finish() -> None:
         nonlocal links
@@ -83,26 +84,29 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
         if token.start() > at:
             own = html.unescape(page[at:token.start()])
             text.append(own)
-            links += len(own) * bool(in_link)
+            links += len(own) * in_link
         at = token.end()
         closing, tag, attributes = (token[2], token[3], token[4]) if token[3] else (token[5], token[6], token[7])
         if not tag:
             continue
         tag = tag.lower()
         if tag == "a":
-            in_link = int(not closing)
+            in_link = not closing and any(m[1].lower() == "href" for m in _ATTRIBUTE.finditer(attributes))
+            closed = bool(in_link and (end := _LINK_END.search(page, at)) and end[1])
         elif tag == "br":
             text.append(" ")
         elif closing:
             if any(e.tag == tag for e in reversed(stack)):
                 if tag in _BLOCKS:
                     finish()
+                    in_link = in_link and closed
                 while stack.pop().tag != tag:
                     pass
         elif tag not in _EMPTY or tag == "hr":
             furniture = _is_furniture(tag, attributes, stack[-1].main)
             if tag in _BLOCKS or furniture:
                 finish()
+                in_link = in_link and closed
                 # A block ends an open paragraph, and list items and cells end the one before.
                 ended = {"li": ("li", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "tr": ("tr", "p"),
                          "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p")}.get(tag, ("p",))
@@ -165,15 +169,17 @@ def main_text(page: str) -> str:
     article = _article_around(best)
     limit = 0.2 * score(best)
     kept = {id(article)} | {i for i, e in scored.items() if e.parent is article.parent and score(e) >= limit}
+    # Where the article is all of the page, containers that are mostly links are its menus.
+    menus = {i for i, e in scored.items() if e.mostly_links} if article.tag in ("body", "html", "") else set()
 
     def stays(element: _Element, text: str, linked: int) -> bool:
-        if linked > 0.5 * len(text):
-            return False
-        if element.parent is article.parent and (element.tag == "h1" or element.tag == "p" and len(text) > 80):
+        if element.parent is article.parent and linked <= 0.5 * len(text) and (element.tag == "h1" or element.tag == "p" and len(text) > 80):
             return True
         while element is not None:
             if id(element) in kept:
                 return True
+            if id(element) in menus:
+                return False
             element = element.parent
         return False
 
