@@ -2,13 +2,14 @@
 
 Each document's ids end with an end id; only documents longer than a sequence are cut.  Pieces are
 packed best-fit, longest first, in groups of bounded size, which Spark deals out over the cluster.
-A local search then works on the sequences that are not full: it moves pieces, or exchanges one or
+Where that leaves gaps, each sequence is also filled as well as the pieces left allow, and the packing
+with fewer sequences is taken.  A local search then works on the sequences that are not full: it moves pieces, or exchanges one or
 two pieces for one, wherever that makes a fuller sequence fuller, until emptier ones run empty.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from courtlens.session import ship_package
 CAPACITY = 2048
 GROUP_PIECES = 50_000
 _NO_GAIN = 200  # sequences in a row that can't be emptied before the search ends
+_TRIES = 500  # pieces tried for a sequence before the fullest one found is taken
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = 0,
@@ -62,11 +64,15 @@ class _Sequences:
         self.by_room: list[set[int]] = [set() for _ in range(capacity + 1)]
         self.rooms = 0  # bit r: some sequence has room r
 
-    def set_room(self, one: int, room: int) -> None:
+    def hide(self, one: int) -> None:
+        """Let no piece be put there until its room is set again."""
         old = self.by_room[self.room[one]]
         old.discard(one)
         if not old:
             self.rooms &= ~(1 << self.room[one])
+
+    def set_room(self, one: int, room: int) -> None:
+        self.hide(one)
         self.room[one] = room
         self.by_room[room].add(one)
         self.rooms |= 1 << room
@@ -79,11 +85,67 @@ class _Sequences:
     def put(self, item: int, length: int) -> None:
         one = self.best(length)
         if one is None:
-            one = len(self.items)
-            self.items.append([])
-            self.room.append(self.capacity)
-        self.items[one].append(item)
-        self.set_room(one, self.room[one] - length)
+            self.add([item], length)
+        else:
+            self.items[one].append(item)
+            self.set_room(one, self.room[one] - length)
+
+    def add(self, items: list[int], length: int) -> None:
+        self.items.append(items)
+        self.room.append(self.capacity)
+        self.set_room(len(self.items) - 1, self.capacity - length)
+
+
+def _fullest(room: int, left: dict[int, int], bits: int) -> list[int]:
+    """Lengths that together fill ``room`` best, of those ``left`` (with their counts; ``bits`` has their bits)."""
+    best, least, tries = [], room, _TRIES
+    chosen: list[int] = []
+
+    def search(room: int, longest: int) -> None:
+        nonlocal best, least, tries
+        if room < least:
+            best, least = list(chosen), room
+        fitting = bits & (2 << min(room, longest)) - 1
+        while fitting and least and tries:
+            length = fitting.bit_length() - 1
+            fitting ^= 1 << length
+            if chosen.count(length) < left[length]:
+                tries -= 1
+                chosen.append(length)
+                search(room - length, length)
+                chosen.pop()
+
+    search(room, room)
+    fitting = bits & (2 << least) - 1
+    while fitting and least:  # after many tries short pieces may still fit
+        length = fitting.bit_length() - 1
+        more = min(left[length] - best.count(length), least // length)
+        best += [length] * more
+        least -= length * more
+        fitting = fitting & ~(1 << length) & (2 << least) - 1
+    return best
+
+
+def _filled(lengths: list[int], capacity: int) -> _Sequences:
+    """Sequences that each take the longest piece left and what fills the rest best."""
+    items = defaultdict(list)
+    for item, length in enumerate(lengths):
+        items[length].append(item)
+    left, bits = {length: len(own) for length, own in items.items()}, sum(1 << length for length in items)
+    packed = _Sequences(capacity)
+    while bits:
+        longest = bits.bit_length() - 1
+        left[longest] -= 1
+        lengths_of_one = [longest, *_fullest(capacity - longest, left, bits)]
+        left[longest] += 1
+        needed = Counter(lengths_of_one)
+        for _ in range(min(left[length] // count for length, count in needed.items())):
+            packed.add([items[length].pop() for length in lengths_of_one], sum(lengths_of_one))
+        for length in needed:
+            left[length] = len(items[length])
+            if not left[length]:
+                bits ^= 1 << length
+    return packed
 
 
 def pack(lengths: list[int], capacity: int = CAPACITY) -> tuple[list[int], list[int]]:
@@ -92,6 +154,7 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> tuple[list[int], list[
     for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
         packed.put(item, lengths[item])
     if len(packed.items) > -(-sum(lengths) // capacity):
+        packed = min(packed, _filled(lengths, capacity), key=lambda p: len(p.items))
         _empty_sequences(packed, lengths)
     sequence, offset = [0] * len(lengths), [0] * len(lengths)
     for one, items in enumerate(packed.items):
@@ -129,10 +192,7 @@ def _empty_sequences(packed: _Sequences, lengths: list[int]) -> None:
         """Fill one other sequence better with one or two pieces of ``source``."""
         items = sorted(packed.items[source], key=lambda i: -lengths[i])
         own = packed.room[source]
-        packed.set_room(source, packed.capacity)  # else it might be its own best place
-        packed.by_room[packed.capacity].discard(source)
-        if not packed.by_room[packed.capacity]:
-            packed.rooms &= ~(1 << packed.capacity)
+        packed.hide(source)  # else it might be its own best place
         found = next(((i, one) for i in items if (one := packed.best(lengths[i])) is not None), None)
         packed.set_room(source, own)
         if found:
@@ -156,6 +216,8 @@ def _empty_sequences(packed: _Sequences, lengths: list[int]) -> None:
     for source in order:
         while packed.items[source] and step(source):
             pass
+        if not packed.items[source]:
+            packed.hide(source)  # else the next ones would just move there
         stuck = stuck + 1 if packed.items[source] else 0
         if stuck >= _NO_GAIN:
             break

@@ -101,6 +101,27 @@ def test_exchanges_empty_sequences_that_best_fit_leaves():
             assert [o for o, _ in own] == np.cumsum([0] + [n for _, n in own])[:-1].tolist()
 
 
+def test_packing_where_best_fit_leaves_many_gaps():
+    lengths = [1034, 532, 522, 492, 492] * 400  # best fit needs eleven sequences for every nine
+    sequence, offset = packing.pack(lengths, 2048)
+    assert max(fills(lengths, sequence).values()) <= 2048 and len(set(sequence)) == sum(lengths) // 2048
+    lengths = [1500, 1400] + [1] * 5000 + [700] * 3
+    sequence, offset = packing.pack(lengths, 2048)
+    assert max(fills(lengths, sequence).values()) <= 2048 and len(set(sequence)) == -(-sum(lengths) // 2048)
+    assert [len(own) for own in packing._filled([1] * 5000, 2048).items] == [2048, 2048, 904]
+
+
+def test_search_empties_several_sequences():
+    lengths = [1034, 532, 522, 492, 492] * 80
+    packed = packing._Sequences(2048)
+    for item in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        packed.put(item, lengths[item])
+    before = len(packed.items)
+    packing._empty_sequences(packed, lengths)
+    assert sorted(i for own in packed.items for i in own) == list(range(len(lengths)))
+    assert sum(map(bool, packed.items)) < before - 1
+
+
 def test_pieces_cover_documents_and_fill_sequences(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)] + [(98, None, None), (99, "word " * 5000, "")], DOCS)
     pieces = packing.token_pieces(docs, vocabulary_path(WORD), capacity=256).cache()
