@@ -81,16 +81,25 @@ _HINTS = {
 _OTHER = re.compile(r"\b(?:order|invoice|version|isbn|page|pages|score|date|article|section|total|price|id|no|nr|ref|part|lot|room|year|years)\b", re.I)
 _CONTEXT = 40  # characters before and after a span
 _GROUPED = re.compile(r"[0-9]{2}[ )._/-]")
-_SPELT = re.compile(r"[\[({]at[\])}]|\sdot\s|[\[({]dot[\])}]", re.I)
+_AT = re.compile(r"@|[\s(\[{]at[\s)\]}]", re.I)  # in every e-mail address that its generator can find
+_ENDING = re.compile(r"(?:\.|dot[\s)\]}]\s?)(?:com|org|net|edu|gov|info|biz|io|dev|app|co|eu|uk|us|ca|au|nz|de|at|ch|fr|es|it|nl|be|pt|pl|se|no|dk|fi|ie|in|jp|cn|br|mx|ar|ru)$", re.I)
+_SENTENCE = re.compile(r"\.\s")
+# Words that come before "at" and a web site or place rather than name a mailbox, and articles after it.
+_PROSE = re.compile(r"""(?:look(?:s|ed|ing)?|see|seen|read|more|visit|find|found|us|me|him|her|them|it|is|are|was|were|be|been|am|meet|met|here|there|online|live
+    |available|hosted|published|posted|shop|buy|sold|works?|worked|working|and|or|out|up|now|not|only|also|site|page|website|blog|news|details|information)
+    \s+at\s|\S+\s+at\s+(?:the|an?|this|that|my|our|your)\s""", re.X | re.I)
 
 
 def propose(text: str) -> Iterator[tuple[str, Span]]:
-    # Cheap tests first: most texts have neither grouped digits nor a spelt-out address.
-    grouped = _GROUPED.search(text)
-    spelt = any(mark in text for mark in ("dot", "Dot", "DOT", "at)", "AT)", "at]", "AT]", "at}", "AT}")) and _SPELT.search(text)
+    # Cheap tests first: most texts have neither grouped digits nor anything like an address.
+    grouped, at = _GROUPED.search(text), _AT.search(text)
     for kind, pattern in _GENERATORS.items():
-        if spelt if kind == "email" else grouped:
+        if at if kind == "email" else grouped:
             for match in pattern.finditer(text):
+                # The next sentence can look like more of the address.
+                end = _SENTENCE.search(match[0]) if kind == "email" else None
+                if end and pattern.fullmatch(text, match.start(), match.start() + end.start()):
+                    yield kind, (match.start(), match.start() + end.start())
                 yield kind, match.span()
 
 
@@ -103,7 +112,8 @@ def describe(text: str, kind: str, span: Span) -> list[float]:
             len(set(own) & set("./-( _")), own.count("."), own.count("/"), own.count("("), float(digits[:1] == "0"),
             float(len(digits) >= 12 and luhn(digits)), len(re.findall(r"[\[({](?:at|dot)[\])}]", own, re.I)), len(re.findall(r"\sdot\s", own, re.I)),
             float(bool(_HINTS[kind].search(before))), float(bool(_HINTS[kind].search(after))), float(bool(_OTHER.search(before))),
-            float(bool(re.search(r"[$€£#%=]\s?$", before))), float(bool(re.match(r"\s?[$€£%]", after)))]
+            float(bool(re.search(r"[$€£#%=]\s?$", before))), float(bool(re.match(r"\s?[$€£%]", after))),
+            float("@" in own), float(bool(_ENDING.search(own)) and own[-2:] != own[-2:].capitalize()), float(bool(_SENTENCE.search(own))), float(bool(_PROSE.match(own)))]
 
 
 class BoostedTrees:
@@ -163,12 +173,20 @@ def example_phrases(count: int, seed: int) -> list[tuple[str, str, Span, int]]:
     def fours(digits: str, mark: str) -> str:
         return mark.join(digits[i:i + 4] for i in range(0, 16, 4))
 
+    ending = lambda: pick(["com", "org", "net", "de", "fr", "es", "co.uk", "info"])
+    prose = lambda: pick(["look", "see us", "read more", "it is", "available", "we met", "found", "online"])
+    addresses = [lambda: f"{word()}{pick([' at ', '(at)', ' (at) ', '[at]'])}{word()}{pick([' dot ', '(dot)', '[dot]'])}{ending()}",
+                 lambda: f"{word()}{pick([' at ', ' @ ', '@ ', ' @', '(at)', ' [at] '])}{word()}.{ending()}"]
+    no_addresses = [lambda: f"{word()} at {word()}.{pick([' ', ' ', ''])}{pick([word().capitalize(), 'It', 'In', 'At', 'No', 'Be'])}",
+                    lambda: f"{prose()} at {word()}{pick(['.', ' dot '])}{ending()}",
+                    lambda: f"{word()} at {pick(['the', 'a', 'this', 'my'])} dot {ending()}",
+                    lambda: f"{pick([word(), number(2)])} {pick(['@', 'at'])} {number(pick([1, 2]))}.{number(2)}"]
     cases = {
-        1: [lambda: (pick(["mail ", "contact ", "write to ", ""]), f"{word()}{pick([' at ', '(at)', ' (at) ', '[at]'])}{word()}{pick([' dot ', '(dot)', '[dot]'])}{pick(['com', 'org', 'net', 'de'])}"),
+        1: [lambda: (pick(["mail ", "contact ", "write to ", ""]), pick(addresses)()),
             lambda: (pick(["card ", "visa ", "credit card ", "pay with ", ""]), fours(card(), pick([".", "/", " - ", "  ", "_"]))),
             lambda: (pick(["call ", "phone: ", "tel. ", "mobile ", "fax "]), f"({number(3)}) {number(3)}-{number(4)}"),
             lambda: (pick(["call ", "phone ", "tel ", "Telefon ", "cell: "]), f"0{number(pick([2, 3]))}{pick([' ', '/', '-'])}{number(3)} {number(4)}")],
-        0: [lambda: (pick(["look ", "we met ", "it was ", ""]), f"{word()} at {word()}. {word()}"),
+        0: [lambda: (pick(["look ", "we met ", "it was ", "mail ", ""]), pick(no_addresses)()),
             lambda: (pick(["order ", "id ", "ref ", "total ", ""]), fours(number(16), pick([" ", "-", "", ".", "/"]))),
             lambda: (pick(["on ", "date ", "since ", ""]), f"{number(2)}{(mark := pick('./-'))}{number(2)}{mark}{number(4)}"),
             lambda: (pick(["pages ", "years ", "from ", "version ", "score ", ""]), f"{number(pick([2, 3, 4]))}{pick([' ', '-', '.', '/'])}{number(pick([2, 3, 4]))}"),

@@ -159,6 +159,18 @@ def test_trees_add_loosely_written_data_only():
     assert personal_data.redacted("from 1939-1945, page 12-15 of 300", judge) == "from 1939-1945, page 12-15 of 300"
 
 
+def test_loosely_written_addresses_are_told_from_prose():
+    judge = personal_data.trained_judge()
+    for text, redacted in [("ask ann at example.org for it", "ask [email] for it"), ("ann @ example.org", "[email]"),
+                           ("mail ann@ example.org. Thanks a lot", "mail [email]. Thanks a lot"), ("ann (at) example.org", "[email]"),
+                           ("Write to ann.b at mail.example.co.uk. It works", "Write to [email]. It works")]:
+        assert personal_data.redacted(text, judge) == redacted
+    for text in ["look at example.org", "We met at home. It was late", "We met at noon.It rained", "3 kg @ 12.50 each", "look at the dot com bubble"]:
+        assert personal_data.redacted(text, judge) == text
+    kinds = {(kind, label) for _, kind, _, label in personal_data.example_phrases(400, seed=5)}
+    assert {("email", 0), ("email", 1)} <= kinds
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = docs_of(spark, ["mail a@b.org", None, ""])
     rows = personal_data.redact(docs).orderBy("doc_id").collect()
