@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from courtlens.llm.storage import open_shared, partitions, stored
 from courtlens.llm.tokens import library_words, worker_words
@@ -139,6 +140,8 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str | None = No
     spark = docs.sparkSession
     ship_package(spark)
     folder = folder or run_dir(spark, "token-shards")
+    levels = max(16, end_id.bit_length(), max(Tokenizer.from_file(vocabulary).get_vocab().values()).bit_length())
+    kind = "uint16" if levels == 16 else "uint32"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = worker_words(library_words, vocabulary, True)
@@ -147,7 +150,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str | None = No
         def finish() -> pa.RecordBatch:
             nonlocal number, keys, parts, size
             path = f"{folder}/{part:06d}-{number:04d}-{uuid.uuid4().hex}.ids"
-            write_shard(path, keys, [len(p) for p in parts], np.concatenate(parts))
+            write_shard(path, keys, [len(p) for p in parts], np.concatenate(parts), levels)
             row = pa.RecordBatch.from_pylist([{"part": part, "number": number, "path": path, "documents": len(keys), "tokens": size}])
             number, keys, parts, size = number + 1, [], [], 0
             return row
@@ -156,7 +159,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str | None = No
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc, ids in zip(batch.column(0).to_pylist(), words.encode(texts)):
                 keys.append(_NONE if doc is None else doc)
-                parts.append(np.append(ids, end_id).astype(np.uint16))
+                parts.append(np.append(ids, end_id).astype(kind))
                 size += len(ids) + 1
                 if size >= shard_tokens:
                     yield finish()

@@ -1,5 +1,6 @@
 """Token ids, token shards and packing, against the tokenizer library and plain counting."""
 
+import json
 import zlib
 from collections import defaultdict
 
@@ -78,6 +79,17 @@ def test_shards_hold_all_ids_in_document_order(spark, scratch):
     assert token_shards.read_token_shards(token_shards.write_token_shards(docs.limit(0), vocabulary_path(BYTE))).count() == 0
 
 
+def test_shards_hold_ids_of_large_vocabularies(spark, scratch):
+    with open(vocabulary_path(BYTE), encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    vocabulary["model"]["vocab"]["a"] = 70_001
+    with open(f"{scratch}/large.json", "w", encoding="utf-8") as file:
+        json.dump(vocabulary, file)
+    docs = spark.createDataFrame([(1, "a", "x")], DOCS)
+    row = token_shards.read_token_shards(token_shards.write_token_shards(docs, f"{scratch}/large.json", f"file://{scratch}/shards")).first()
+    assert row["ids_crc32"] == zlib.crc32(np.array([70_001, 0], "<u4").tobytes())
+
+
 def fills(lengths, sequence):
     total = defaultdict(int)
     for length, one in zip(lengths, sequence):
