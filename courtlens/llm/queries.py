@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.llm import (articles, bpe, fingerprints, near_duplicates, packing, personal_data, quality_model,
-                           quality_rules, token_shards, warc)
+from courtlens.llm import (articles, bpe, fingerprints, lexical_search, near_duplicates, packing, personal_data,
+                           quality_model, quality_rules, token_shards, warc)
 from courtlens.llm.storage import stored, table, vocabulary_path
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -72,3 +72,9 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token ids lie in the corpus, read back from its shard files."""
     return token_shards.read_token_shards(token_shards.write_token_shards(
         table(spark, data_dir, "documents"), vocabulary_path(BYTE_VOCABULARY)))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    index = lexical_search.build_index(table(spark, data_dir, "documents"))
+    return lexical_search.search(index, table(spark, data_dir, "benchmark"))
