@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens.llm import (articles, bpe, fingerprints, lexical_search, near_duplicates, packing, personal_data,
-                           quality_model, quality_rules, token_shards, warc)
+                           quality_model, quality_rules, token_shards, toxicity, warc)
 from courtlens.llm.storage import stored, table, vocabulary_path
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -78,3 +78,11 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share the most telling words with each benchmark item."""
     index = lexical_search.build_index(table(spark, data_dir, "documents"))
     return lexical_search.search(index, table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a network that never saw a fifth of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    weights = toxicity.learn_toxicity(docs, labels.where(~toxicity.held_out()))
+    return toxicity.score_documents(docs, weights).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
