@@ -4,7 +4,8 @@ Paragraphs earn points for their length and commas and pass them to the elements
 for every level up; links count against them.  The element with most points lies in the article, which
 is the `article` or `main` around it, or else what holds its heading and other parts.  All blocks of
 the article stay, and its siblings where they score alike.  Elements that are page furniture by tag, role or name (menus,
-headers, footers, sidebars, notices, adverts, forms, reader comments) are left out beforehand.
+headers, footers, sidebars, notices, adverts, forms, reader comments) are left out beforehand.  A name alone
+is no proof: wrappers are called ``menu-open`` or ``has-sidebar`` too, so what holds the article stays.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ _NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|s
     |comments?|disqus|respond|replies|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|header|share|sharing|social
     |related|recommended|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|pagination|pager|widget|toolbar|skip)
     (?:$|[\s_-])""", re.X | re.I)
+_STATES = re.compile(r"(?:^|\s)(?:no|not|has|have|with|without|hide|is)[_-]\S+", re.I)  # say what a page has, not what the element is
+_OF_READERS = re.compile(r"comment|disqus|respond|replies", re.I)
+_HEADS = re.compile(r"header|masthead|banner", re.I)
 _ATTRIBUTE = re.compile(r"""([a-z][a-z0-9-]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _LINK_END = re.compile(r"<(/?)a\b", re.I)
 _LEVELS = 4  # elements around a paragraph that earn points
@@ -41,12 +45,14 @@ _BOXES = frozenset(("div", "td", "center", "article", "main", "body", "html", ""
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "points", "chars", "linked", "dropped", "main", "own_text")
+    __slots__ = ("tag", "parent", "points", "chars", "linked", "dropped", "main", "own_text", "name", "holds")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False):
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, name: str = ""):
         self.tag, self.parent, self.dropped = tag, parent, dropped or bool(parent and parent.dropped)
         self.points, self.chars, self.linked = 0.0, 0, 0
         self.own_text = False  # holds text beside its inner containers
+        self.name = name  # if it names page furniture
+        self.holds: set[str] = set()  # tags inside that an article has
         self.main = tag in ("article", "main") or bool(parent and parent.main)
 
     @property
@@ -54,15 +60,41 @@ class _Element:
         return self.linked > 0.5 * self.chars
 
 
-def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
+def _furniture(tag: str, attributes: str, inside_article: bool) -> tuple[bool, str]:
+    """Whether an element is page furniture for certain, and the class or id that says so by name only."""
     if tag in _FURNITURE or tag == "header" and not inside_article:
-        return True
-    if not attributes.strip() or tag in ("html", "body", "article", "main"):
-        return False
+        return True, ""
+    if not attributes.strip() or tag in ("html", "body"):
+        return False, ""
     given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    names = [_STATES.sub(" ", given.get(name, "")) for name in ("class", "id")]
+    name = next((n for n in names if _NAMES.search(n)), "")
+    if inside_article and _HEADS.search(name) and not _NAMES.search(_HEADS.sub("", name)):
+        name = ""  # an article's own heading
+    if tag in ("article", "main"):
+        return False, name
     return ("hidden" in given or given.get("aria-hidden", "").lower() == "true" or given.get("role", "").lower() in _ROLES
-            or "display:none" in given.get("style", "").replace(" ", "").lower()
-            or any(_NAMES.search(given.get(name, "")) for name in ("class", "id")))
+            or "display:none" in given.get("style", "").replace(" ", "").lower()), name
+
+
+def _around(element: _Element | None) -> Iterator[_Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _without_named_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """``blocks`` but those in elements named like furniture, unless these hold the article."""
+    from_readers = lambda e: e.name and _OF_READERS.search(e.name) and not e.holds & {"main", "h1"}
+    blocks = [block for block in blocks if not any(map(from_readers, _around(block[0])))]
+    held = {}
+    for element, text, linked in blocks:
+        for around in _around(element):
+            if around.name:
+                held[around] = held.get(around, 0) + len(text) - linked
+    total = sum(len(text) - linked for _, text, linked in blocks)
+    named = {e for e, chars in held.items() if "main" not in e.holds and chars <= (0.5 if e.holds else 0.8) * total}
+    return [block for block in blocks if named.isdisjoint(_around(block[0]))] if named else blocks
 
 
 def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
@@ -96,15 +128,16 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
         elif tag == "br":
             text.append(" ")
         elif closing:
-            if any(e.tag == tag for e in reversed(stack)):
-                if tag in _BLOCKS:
+            ended = next((e for e in reversed(stack) if e.tag == tag), None)
+            if ended:
+                if tag in _BLOCKS or ended.dropped or ended.name:
                     finish()
                     in_link = in_link and closed
                 while stack.pop().tag != tag:
                     pass
         elif tag not in _EMPTY or tag == "hr":
-            furniture = _is_furniture(tag, attributes, stack[-1].main)
-            if tag in _BLOCKS or furniture:
+            furniture, name = _furniture(tag, attributes, stack[-1].main)
+            if tag in _BLOCKS or furniture or name:
                 finish()
                 in_link = in_link and closed
                 # A block ends an open paragraph, and list items and cells end the one before.
@@ -117,12 +150,15 @@ def _blocks(page: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
                     if stack[depth].tag in _BLOCKS:
                         break
             if tag != "hr":
-                stack.append(_Element(tag, stack[-1], furniture))
-        block = next(e for e in reversed(stack) if e.tag in _BLOCKS or e.dropped or e is root)
+                if tag in ("h1", "main") or tag == "article" and not name:
+                    for around in stack:
+                        around.holds.add(tag)
+                stack.append(_Element(tag, stack[-1], furniture, "" if tag in ("article", "main") else name))
+        block = next(e for e in reversed(stack) if e.tag in _BLOCKS or e.dropped or e.name or e is root)
     if at < len(page):
         text.append(html.unescape(page[at:]))
     finish()
-    return blocks, root
+    return _without_named_furniture(blocks), root
 
 
 def _article_around(best: _Element) -> _Element:
