@@ -115,11 +115,17 @@ def test_answers_equal_one_metric_query_each(answered):
         assert values == {tuple(None if v is None else str(v) for v in r[:-1]): r[-1] for r in expected}
 
 
-def test_answer_texts_name_filters_and_count_further_groups(answered):
-    lines = [r["line"] for r in AN.answer_texts(answered[2], groups=2).collect()]
-    assert any(line.startswith("total aces, grand slam matches: ") for line in lines)
-    assert any("by match date" in line and line.count(";") == 0 for line in lines)
-    assert any("by hand, tournament surface" in line and line.endswith("more") for line in lines)
+def test_answer_texts_have_all_groups(answered):
+    lines = {r["metric"] + str(r["dimensions"]): r["line"] for r in AN.answer_texts(answered[2]).collect()}
+    assert any(line.startswith("total aces, grand slam matches: ") for line in lines.values())
+    groups = answered[2].where("size(dimensions) = 2").groupBy("metric", "dimensions").count().collect()
+    assert groups and all(lines[g["metric"] + str(g["dimensions"])].count("; ") == g["count"] - 1 for g in groups)
+
+
+def test_terms_that_the_model_lacks_are_left_out(spark):
+    calls = spark.createDataFrame([("c", 1, 1, "stats_analyst", "Total aces and serve joy by shoe size")], TOOL_CALLS)
+    terms = spark.createDataFrame([("metric", "total_aces", "total aces"), ("metric", "serve_joy", "serve joy"), ("dimension", "shoe_size", "shoe size")], TERM_SYNONYMS)
+    assert [tuple(r) for r in AN.asked_metrics(calls, terms).collect()] == [("c", "total_aces", [], [], [])]
 
 
 def test_stored_summaries_spare_the_model(spark, scratch):
