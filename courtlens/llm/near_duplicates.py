@@ -38,7 +38,7 @@ def signatures(docs: DataFrame, words: int, retained: int = RETAINED, key: str =
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets([t or "" for t in batch.column(1).to_pylist()], words)
-            sizes, digests, sketches = zip(*((len(s), xxhash.xxh3_128_digest(s.tobytes()), s[:retained].view(np.int64)) for s in sets)) \
+            sizes, digests, sketches = zip(*((len(s), xxhash.xxh3_128_digest(s.tobytes()), (s[:retained] >> np.uint64(1)).view(np.int64)) for s in sets)) \
                 if batch.num_rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                               pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "sketch"])
@@ -71,12 +71,23 @@ def _alike_in_size(similarity: float) -> Column:
     return (F.col("a.n_shingles") >= similarity * F.col("b.n_shingles")) & (F.col("b.n_shingles") >= similarity * F.col("a.n_shingles"))
 
 
+def _likeness_may_reach(similarity: float, retained: int) -> Column:
+    """Whether the sketches of ``a`` and ``b`` allow this similarity of their sets.
+
+    The smallest hashes of both sketches together are a random sample of the union; the share of them in
+    both sets estimates the similarity.  Pairs up to five standard errors below stay.
+    """
+    sample = F.slice(F.array_sort(F.array_union("a.sketch", "b.sketch")), 1, retained)
+    size = F.size(sample)
+    common = F.size(F.array_intersect(sample, F.array_intersect("a.sketch", "b.sketch")))
+    return common >= similarity * size - 5 * F.sqrt(similarity * (1 - similarity) * size)
+
+
 def candidate_pairs(lists: DataFrame, similarity: float, retained: int = RETAINED) -> DataFrame:
-    """Distinct pairs from the short lists whose sketches share enough hashes."""
+    """Distinct pairs from the short lists whose sketches may belong to sets alike."""
     short = lists.where(F.col("size") <= LONG_LIST)
-    enough = _least_shared(F.least("a.n_shingles", "b.n_shingles"), similarity, retained)
     return (short.alias("a").join(short.alias("b"), (F.col("a.hash") == F.col("b.hash")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                                  & _alike_in_size(similarity) & (F.size(F.array_intersect("a.sketch", "b.sketch")) >= enough))
+                                  & _alike_in_size(similarity) & _likeness_may_reach(similarity, retained))
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
@@ -95,15 +106,18 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int, key: str, text: str) -> DataFrame:
-    """``doc_id`` and all shingles, as bytes, of the ``wanted`` documents."""
+    """``doc_id`` and all shingles, as bytes, of the ``wanted`` sets, read from the documents that have them first."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets([t or "" for t in batch.column(1).to_pylist()], words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            sets = [s.tobytes() for s in shingle_sets([t or "" for t in batch.column(0).to_pylist()], words)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), pa.array(sets, pa.binary())],
+                                             ["digest", "shingles"])
 
-    own = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).join(wanted, "doc_id", "left_semi")
-    return own.mapInArrow(pack, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    own = docs.select(F.col(key).cast("long").alias("first_id"), F.col(text).alias("text")).join(wanted, "first_id", "left_semi")
+    # An id may stand for several texts; the digest tells which of them is wanted.
+    return (own.select("text").mapInArrow(pack, "digest binary, shingles binary").join(wanted.select("digest", "doc_id"), "digest")
+            .select("doc_id", "shingles").dropDuplicates(["doc_id"]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -169,20 +183,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
 
     Documents are linked when the Jaccard similarity of their sets of ``words``-word shingles is at
     least ``similarity``.  A text with fewer words is one shingle; one without words, or NULL, has none
-    and is linked with nothing.  Rows with a NULL id stay alone with a NULL component and are kept.
+    and is linked with nothing.  Rows with a NULL id stay alone with a NULL component and are kept.  Rows with
+    the same id are documents of their own, each linked by its text.
     """
     signed = stored(signatures(docs, words, key=key, text=text), "signatures")
     some = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(some.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                                F.first("sketch").alias("sketch")), "classes")
-    lists = stored(inverted_lists(classes, similarity), "inverted-lists")
+    # Each distinct set gets a number, so that texts with the same id stay apart.
+    classes = stored(some.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+                                                F.first("sketch").alias("sketch"))
+                     .withColumn("doc_id", F.monotonically_increasing_id()), "classes")
+    lists = stored(inverted_lists(classes.drop("digest", "first_id"), similarity), "inverted-lists")
     pairs = stored(candidate_pairs(lists, similarity), "pairs")
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-              .union(lists.where(F.col("size") > LONG_LIST).select("doc_id")).distinct())
+    compared = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+                .union(lists.where(F.col("size") > LONG_LIST).select("doc_id")).distinct())
+    wanted = stored(classes.select("digest", "first_id", "doc_id").join(compared, "doc_id", "left_semi"), "compared")
     sets = stored(_full_sets(docs, wanted, words, key, text), "shingle-sets")
     found = components(_confirmed(pairs, sets, similarity).union(_long_list_links(lists, sets, similarity)))
-    named = (classes.join(found, classes.doc_id == found.node, "left")
-             .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
+    linked = classes.join(found, classes.doc_id == found.node).select("digest", "first_id", "component")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = classes.select("digest", "first_id").join(linked.join(smallest, "component").select("digest", "component_id"), "digest", "left").select(
+        "digest", F.coalesce("component_id", "first_id").alias("component_id"))
     # Texts without shingles have one digest too, which no class has.
     component = F.coalesce("component_id", "doc_id")
     return (signed.drop("sketch").join(named, "digest", "left")

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,16 +232,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     ship_package(pieces.sparkSession)
     short = pieces.where(F.col("length") < capacity)
     groups = max(1, -(-short.count() // group_pieces))
+    group = next(name for n in count() if (name := f"packing_group_{n}") not in pieces.columns)
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "length"]).reset_index(drop=True)
-        sequence, rows["offset"] = pack(rows["length"].tolist(), capacity)
-        rows["sequence_id"] = np.array(sequence, np.int64) * groups + rows.pop("packing_group")
-        return rows
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "piece", "length")])
+        sequence, offset = pack(rows["length"].to_pylist(), capacity)
+        number = np.array(sequence, np.int64) * groups + rows[group][0].as_py()
+        return (rows.drop_columns([group]).append_column("offset", pa.array(offset, pa.int64()))
+                .append_column("sequence_id", pa.array(number, pa.int64())))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = (short.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-              .groupBy("packing_group").applyInPandas(place, f"{fields}, offset long, sequence_id long"))
+    # Pieces without an id are dealt by their place and length.
+    placed = (short.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+              .groupBy(group).applyInArrow(place, f"{fields}, offset long, sequence_id long"))
     whole = pieces.where(F.col("length") == capacity).select(
         *pieces.columns, F.lit(0).cast("long").alias("offset"), (-1 - F.monotonically_increasing_id()).alias("sequence_id"))
     return placed.unionByName(whole)

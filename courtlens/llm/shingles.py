@@ -14,6 +14,19 @@ _BYTES, _STEP, _NEXT = _RANDOM[:256], _RANDOM[256], _RANDOM[257]
 _BLOCK_CHARS = 2_000_000
 
 
+_PLACES = np.zeros(0, np.uint64)
+
+
+def place_weights(longest: int) -> np.ndarray:
+    """A random odd number for each place in a word.  Powers of one number would give some long words, such as
+    the Thue-Morse sequence and its inverse, the same hash."""
+    global _PLACES
+    if len(_PLACES) < longest:
+        size = 1 << int(max(longest, 1024) - 1).bit_length()
+        _PLACES = np.random.Generator(np.random.PCG64(29)).integers(0, 2**64, size, dtype=np.uint64) | np.uint64(1)
+    return _PLACES
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * _STEP
     x = (x ^ x >> np.uint64(29)) * _NEXT
@@ -32,9 +45,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     mixed = np.where(space, np.uint64(0), _BYTES[data])
     length = np.diff(np.append(first, len(data)))
     place = np.arange(len(data) - first[0], dtype=np.int64) - np.repeat(first - first[0], length)
-    powers = np.full(int(length.max()), _STEP)
-    powers[0] = 1
-    sums = np.add.reduceat(mixed[first[0]:] * np.multiply.accumulate(powers)[place], first - first[0])
+    sums = np.add.reduceat(mixed[first[0]:] * place_weights(int(length.max()))[place], first - first[0])
     return _mix(sums), np.bincount(text_of, minlength=len(texts))
 
 

@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+from courtlens.llm.shingles import place_weights
+
 # Characters of text handled at once, and words remembered by a Python worker (about 30 bytes each).
 BLOCK_CHARS = 2_000_000
 WORDS_KEPT = 6_000_000
@@ -121,9 +123,7 @@ class WordIds:
     def _hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         length = np.diff(np.append(starts, len(data)))
         place = np.arange(len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), length)
-        powers = np.full(int(length.max()), _STEP)
-        powers[0] = 1
-        mixed = _BYTE_MIX[data] * np.multiply.accumulate(powers)[place]
+        mixed = _BYTE_MIX[data] * place_weights(int(length.max()))[place]
         hashes = np.add.reduceat(mixed, starts)
         hashes ^= hashes >> np.uint64(32)
         return np.maximum(hashes * _STEP, np.uint64(1))

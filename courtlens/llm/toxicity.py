@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlens.llm.shingles import place_weights
 from courtlens.session import ship_package
 
 WINDOW, STEP = 32, 16  # words
@@ -32,7 +33,7 @@ _BLOCK_BYTES, _WINDOWS_AT_ONCE, _SEED = 1_000_000, 512, 3
 
 # Letters of all scripts, A-Z lower-cased; everything else in ASCII stands between words.
 _LETTERS = np.array([b if b >= 0x80 or chr(b).islower() else b + 32 if chr(b).isupper() else 0 for b in range(256)], np.uint8)
-_MIX = np.random.Generator(np.random.PCG64(4)).integers(1, 2**63, 259, dtype=np.uint64) * 2 + 1
+_MIX = np.random.Generator(np.random.PCG64(4)).integers(1, 2**63, 257, dtype=np.uint64) * 2 + 1
 
 
 class Words(NamedTuple):
@@ -56,11 +57,8 @@ def read_words(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
     per_text = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     length = ends - starts
     at = np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())  # of every letter
-    power = np.full(int(length.max(initial=1)), _MIX[256])
-    power[0] = 1
-    place = at - np.repeat(starts, length)
-    mixed = _MIX[data[at]] * np.multiply.accumulate(power)[place]
-    hashes = np.add.reduceat(mixed, np.cumsum(length) - length) * _MIX[257] if len(starts) else np.zeros(0, np.uint64)
+    mixed = _MIX[data[at]] * place_weights(int(length.max(initial=1)))[at - np.repeat(starts, length)]
+    hashes = np.add.reduceat(mixed, np.cumsum(length) - length) * _MIX[256] if len(starts) else np.zeros(0, np.uint64)
     hashes, one, number = np.unique(hashes, return_index=True, return_inverse=True)
     count = length[one]
     at = np.repeat(starts[one] - np.cumsum(count) + count, count) + np.arange(count.sum())

@@ -85,6 +85,15 @@ def test_near_duplicates_match_all_pairs(spark, words):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_near_duplicates_of_repeated_ids_and_alike_hashes(spark):
+    one, two = prose(7, 60), prose(8, 60)
+    rows = [(1, " ".join(one)), (1, " ".join(two)), (2, " ".join(one[:-1])), (3, " ".join(two[:-1])), (4, "alone")]
+    # The Thue-Morse sequence and its inverse: polynomial hashes can't tell them apart.
+    rows += [(5, "".join("ab"[i.bit_count() % 2] for i in range(1024))), (6, "".join("ba"[i.bit_count() % 2] for i in range(1024)))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6)]
+
+
 def test_near_duplicates_of_empty_table(spark):
     assert near_duplicates.near_duplicates(docs_of(spark, [])).count() == 0
 

@@ -14,7 +14,8 @@ from courtlens.llm.tokens import library_words
 
 BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
 ODD = ["", " ", "\n", "  a  b", "a\n\nb \n c\n", "x\x1cy \x1f z", "don't I'LL 12 3<|endoftext|>b", "a\xa0\xa0 b  c", "é É́ ΑΣ ΣΑΣ İx",
-       "\t\ta   b", "日本語 テスト。\n\n\n a", "a\r\nb c!! d.", "ªº µ ñandú.", " . , a .", '"x" (y) a..', "word, word. word", "x" * 3000, "ab " * 2000]
+       "\t\ta   b", "日本語 テスト。\n\n\n a", "a\r\nb c!! d.", "ªº µ ñandú.", " . , a .", '"x" (y) a..', "word, word. word", "x" * 3000, "ab " * 2000,
+       *("".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba"))]  # alike to polynomial hashes
 DOCS = "doc_id long, text string, ids string"  # the last column's name clashes on purpose
 
 
@@ -153,3 +154,10 @@ def test_pieces_cover_documents_and_fill_sequences(spark):
         ends = np.cumsum([0] + [n for _, n in sorted(parts)])
         assert [o for o, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 256
     assert packing.pack_pieces(pieces.drop("ids").limit(0)).count() == 0
+
+
+def test_missing_ids_leave_their_neighbours_intact(spark):
+    rows = [(None, 0, 5, 1), ((1 << 60) + 1, 0, 6, 2), (None, 0, 7, 3)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, packing_group_0 int")
+    packed = packing.pack_pieces(pieces, capacity=10).collect()
+    assert sorted((tuple(r)[:4] for r in packed), key=lambda r: r[3]) == rows
