@@ -38,9 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences."""
-    pieces = packing.token_pieces(docs, vocabulary_path(WORD_VOCABULARY))
-    return packing.pack_pieces(stored(pieces.drop("ids"), "token-pieces"))
+    """Every piece of every document: its token ids and its place in a training sequence."""
+    return packing.pack_pieces(stored(packing.token_pieces(docs, vocabulary_path(WORD_VOCABULARY)), "token-pieces"))
 
 
 STAGES = [
