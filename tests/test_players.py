@@ -116,8 +116,9 @@ def test_answers_equal_one_metric_query_each(answered):
 
 
 def test_answer_texts_have_all_groups(answered):
-    lines = {r["metric"] + str(r["dimensions"]): r["line"] for r in AN.answer_texts(answered[2]).collect()}
-    assert any(line.startswith("total aces, grand slam matches: ") for line in lines.values())
+    rows = AN.answer_texts(answered[2]).collect()
+    assert any(r["line"].startswith("total aces, grand slam matches: ") for r in rows)
+    lines = {r["metric"] + str(r["dimensions"]): r["line"] for r in rows}
     groups = answered[2].where("size(dimensions) = 2").groupBy("metric", "dimensions").count().collect()
     assert groups and all(lines[g["metric"] + str(g["dimensions"])].count("; ") == g["count"] - 1 for g in groups)
 
