@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtlens.operators import form as FM
 from courtlens.operators import prestige as PR
-from courtlens.plans.common import clean_matches_df
+from courtlens.operators.pressure import pressure_record
+from courtlens.plans.common import clean_matches_df, with_percentages_df
 from courtlens.plans.sql_common import with_clean
 from courtlens.session import run_dir
 from courtlens.sources.tables import materialize
@@ -37,6 +38,11 @@ def player_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.player_prestige(clean_matches_df(spark, data_dir))
 
 
+def player_pressure_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's tie-breaks, deciding sets, comebacks, lost leads and share of break points saved."""
+    return pressure_record(with_percentages_df(spark, data_dir))
+
+
 def _side_sql(side: str, other: str) -> str:
     player = f"m.{side}_id"
     prior = f"FROM played p WHERE p.match_date < m.match_date AND {player} IN (p.winner_id, p.loser_id)"
@@ -53,3 +59,22 @@ PRE_MATCH_FORM_REFERENCE_SQL = with_clean(f"""
              WHERE winner_id <> loser_id AND match_date >= DATE '1950-01-01')
 SELECT m.*, {_side_sql('winner', 'loser')}, {_side_sql('loser', 'winner')} FROM played m
 """)
+
+_SETS_SQL = r"""
+, played AS (
+  SELECT *, list_transform(regexp_extract_all(match_score, '\S+'), lambda p: regexp_extract(p, '^[0-9]+-[0-9]+')) AS sets FROM enriched
+  WHERE regexp_full_match(match_score, '\s*[0-9]+-[0-9]+(\([0-9]+\))?(\s+[0-9]+-[0-9]+(\([0-9]+\))?)*\s*') AND winner_id IS DISTINCT FROM loser_id),
+led AS (
+  SELECT *, sign(split_part(sets[1], '-', 1)::INT - split_part(sets[1], '-', 2)::INT) AS first_set,
+    CASE WHEN len(sets) = tournament_best_of_sets THEN sign(split_part(sets[-1], '-', 1)::INT - split_part(sets[-1], '-', 2)::INT) ELSE 0 END AS last_set,
+    len(list_filter(sets, lambda s: s = '7-6')) AS up, len(list_filter(sets, lambda s: s = '6-7')) AS down FROM played),
+sides AS (
+  SELECT winner_id AS player_id, up AS a, down AS b, last_set AS decided, first_set < 0 AS comeback, false AS lead_lost,
+    winner_break_point_save_percentage AS saved FROM led
+  UNION ALL SELECT loser_id, down, up, -last_set, false, first_set < 0, loser_break_point_save_percentage FROM led)
+SELECT player_id, count(*) AS matches, sum(a)::BIGINT AS tie_breaks_won, sum(b)::BIGINT AS tie_breaks_lost,
+  count_if(decided > 0)::BIGINT AS deciding_sets_won, count_if(decided < 0)::BIGINT AS deciding_sets_lost,
+  count_if(comeback)::BIGINT AS comebacks, count_if(lead_lost)::BIGINT AS leads_lost, avg(saved) AS break_point_save_percentage
+FROM sides WHERE player_id IS NOT NULL GROUP BY player_id
+"""
+PLAYER_PRESSURE_RECORD_REFERENCE_SQL = with_clean(_SETS_SQL)

@@ -3,7 +3,7 @@ loader delivers a file with a drifting or inferred type."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 _S, _L, _D = StringType(), LongType(), DoubleType()
@@ -47,6 +47,10 @@ SEARCH_REQUESTS = StructType([StructField(n, t, True) for n, t in [
 SUMMARY_CALLS = StructType([StructField(n, t, True) for n, t in [
     ("call_id", _L), ("called_at", TimestampType()), ("model_id", _S), ("prompt", _S), ("status", _S), ("summary", _S)]])
 
+SEARCH_JUDGEMENTS = StructType([StructField(n, t, True) for n, t in [
+    ("judgement_id", _L), ("judged_at", TimestampType()), ("request_id", _L), ("tourney_id", _S), ("match_num", _L),
+    ("relevant", BooleanType())]])
+
 TERM_SYNONYMS = StructType([StructField(n, _S, True) for n in ["term_kind", "term_name", "synonym"]])
 
 RAW_SCHEMAS = {
@@ -56,6 +60,7 @@ RAW_SCHEMAS = {
     "chat_messages": CHAT_MESSAGES,
     "tool_calls": TOOL_CALLS,
     "search_requests": SEARCH_REQUESTS,
+    "search_judgements": SEARCH_JUDGEMENTS,
     "summary_calls": SUMMARY_CALLS,
     "term_synonyms": TERM_SYNONYMS,
 }
