@@ -1,14 +1,15 @@
 """Personal data in texts: fixed patterns, and learned judgement of what they miss.
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers that are written
-as they should be.  People also write `ann at example dot org` or a number without its plus sign, so
-loose generators propose further, overlapping spans.  Boosted decision trees judge each by its format
-and the words around it; only scores above a threshold, set for few false alarms on rows held back
-from training, add a span.  The trees learn from made-up phrases, as no labelled text is at hand.
+as they should be.  People also write `ann at example dot org`, a number without its plus sign or
+`192[.]168[.]7[.]20`, so loose generators propose further, overlapping spans.  Boosted decision trees judge
+each by its format and the words around it; only scores above a threshold, set for each kind for few false
+alarms on rows held back from training, add a span.  The trees learn from made-up phrases, as no labelled text is at hand.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -70,11 +71,13 @@ def strict_spans(text: str) -> dict[str, list[Span]]:
 # Loose generators, which may overlap one another and the strict spans.
 _GENERATORS = {
     "email": re.compile(r"(?<!\w)[\w.+-]{1,64}\s?(?:\(at\)|\[at\]|\{at\}|\sat\s|@)\s?[\w-]{1,63}(?:\s?(?:\(dot\)|\[dot\]|\{dot\}|\sdot\s|\.)\s?[\w-]{2,24}){1,4}(?!\w)", re.I),
+    "ip": re.compile(r"(?<![\w.:])(?:[0-9]{1,3}(?:\s?(?:[\[({](?:\.|dot)[\])}]|\sdot\s|\.)\s?[0-9]{1,3}){3}|[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7})(?![\w:]|\.[0-9])", re.I),
     "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./_-]{0,3}[0-9]{4}){3}(?![\w.]?[0-9])"),
     "phone": re.compile(r"(?<![\w.+])(?:\(?[0-9]{2,5}\)?)(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?!\w)"),
 }
 _HINTS = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|write|reach|kontakt|correo|courriel|escriba)\b", re.I),
+    "ip": re.compile(r"\b(?:ip|ipv[46]|host|server|ping|client|login|logged|address|adresse)\b", re.I),
     "card": re.compile(r"\b(?:card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta)\b", re.I),
     "phone": re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|ring|whatsapp|telefon|anruf|t[ée]l[ée]phone|tel[ée]fono|llame|appelez)\b", re.I),
 }
@@ -82,6 +85,7 @@ _OTHER = re.compile(r"\b(?:order|invoice|version|isbn|page|pages|score|date|arti
 _CONTEXT = 40  # characters before and after a span
 _GROUPED = re.compile(r"[0-9]{2}[ )._/-]")
 _AT = re.compile(r"@|[\s(\[{]at[\s)\]}]", re.I)  # in every e-mail address that its generator can find
+_SPACED_IP = re.compile(r"[0-9]\s?(?:[\[({](?:\.|dot)|\sdot\s|\.\s?[0-9]|\s\.)|:[0-9a-f]{0,4}:", re.I)  # in every IP address that its generator can find
 _ENDING = re.compile(r"(?:\.|dot[\s)\]}]\s?)(?:com|org|net|edu|gov|info|biz|io|dev|app|co|eu|uk|us|ca|au|nz|de|at|ch|fr|es|it|nl|be|pt|pl|se|no|dk|fi|ie|in|jp|cn|br|mx|ar|ru)$", re.I)
 _SENTENCE = re.compile(r"\.\s")
 # Words that come before "at" and a web site or place rather than name a mailbox, and articles after it.
@@ -92,9 +96,10 @@ _PROSE = re.compile(r"""(?:look(?:s|ed|ing)?|see|seen|read|more|visit|find|found
 
 def propose(text: str) -> Iterator[tuple[str, Span]]:
     # Cheap tests first: most texts have neither grouped digits nor anything like an address.
-    grouped, at = _GROUPED.search(text), _AT.search(text)
+    hints = {"email": _AT, "ip": _SPACED_IP, "card": _GROUPED, "phone": _GROUPED}
+    found = {hint: hint.search(text) for hint in set(hints.values())}
     for kind, pattern in _GENERATORS.items():
-        if at if kind == "email" else grouped:
+        if found[hints[kind]]:
             for match in pattern.finditer(text):
                 # The next sentence can look like more of the address.
                 end = _SENTENCE.search(match[0]) if kind == "email" else None
@@ -103,6 +108,16 @@ def propose(text: str) -> Iterator[tuple[str, Span]]:
                 yield kind, match.span()
 
 
+def _is_address(own: str) -> bool:
+    """Whether a span, without spaces, brackets and spelt-out dots, is an IP address."""
+    plain = own if ":" in own else ".".join(str(int(part)) for part in re.findall(r"[0-9]+", own))
+    try:
+        ipaddress.ip_address(plain)
+    except ValueError:
+        return False
+    return True
+
+
 def describe(text: str, kind: str, span: Span) -> list[float]:
     """Format and context of a proposed span, as numbers."""
     own, before, after = text[span[0]:span[1]], text[max(0, span[0] - _CONTEXT):span[0]], text[span[1]:span[1] + _CONTEXT // 2]
@@ -113,7 +128,8 @@ def describe(text: str, kind: str, span: Span) -> list[float]:
             float(len(digits) >= 12 and luhn(digits)), len(re.findall(r"[\[({](?:at|dot)[\])}]", own, re.I)), len(re.findall(r"\sdot\s", own, re.I)),
             float(bool(_HINTS[kind].search(before))), float(bool(_HINTS[kind].search(after))), float(bool(_OTHER.search(before))),
             float(bool(re.search(r"[$€£#%=]\s?$", before))), float(bool(re.match(r"\s?[$€£%]", after))),
-            float("@" in own), float(bool(_ENDING.search(own)) and own[-2:] != own[-2:].capitalize()), float(bool(_SENTENCE.search(own))), float(bool(_PROSE.match(own)))]
+            float("@" in own), float(bool(_ENDING.search(own)) and own[-2:] != own[-2:].capitalize()), float(bool(_SENTENCE.search(own))), float(bool(_PROSE.match(own))),
+            float(kind == "ip" and _is_address(own)), own.count(":"), len(re.findall(r"[\[({]\.[\])}]", own))]
 
 
 class BoostedTrees:
@@ -181,16 +197,26 @@ def example_phrases(count: int, seed: int) -> list[tuple[str, str, Span, int]]:
                     lambda: f"{prose()} at {word()}{pick(['.', ' dot '])}{ending()}",
                     lambda: f"{word()} at {pick(['the', 'a', 'this', 'my'])} dot {ending()}",
                     lambda: f"{pick([word(), number(2)])} {pick(['@', 'at'])} {number(pick([1, 2]))}.{number(2)}"]
+    part = lambda: str(random.integers(0, 256))
+    hexes = lambda count: ":".join(f"{random.integers(4096, 65536):x}" for _ in range(count))
+    split = lambda parts, mark: mark.join(parts)
+    addresses_v4 = lambda: split([pick(["10", "172", "192", "81", "203"]), part(), part(), part()], pick(["[.]", "(.)", " dot ", "[dot]", "(dot)", " . "]))
+    addresses_v6 = lambda: pick([hexes(8), f"{hexes(4)}::{number(1)}", f"2001:db8:{hexes(2)}::{hexes(1)}", f"fe80::{hexes(4)}"])
+    no_ips = [lambda: f"{number(2)}:{number(2)}:{number(2)}", lambda: ":".join(f"{random.integers(16, 256):x}" for _ in range(6)), lambda: "::",
+              lambda: f"{pick(['abc', 'add', 'bad', 'cafe', 'dead'])}::{pick(['abc', 'add', 'fade', 'beef'])}", lambda: f"{number(1)}:{number(1)}:{number(1)}",
+              lambda: split([number(1), number(1), number(2), number(1)], pick([". ", " . "])), lambda: split(["9" + number(2) for _ in range(4)], pick(["[.]", " dot "]))]
     cases = {
         1: [lambda: (pick(["mail ", "contact ", "write to ", ""]), pick(addresses)()),
             lambda: (pick(["card ", "visa ", "credit card ", "pay with ", ""]), fours(card(), pick([".", "/", " - ", "  ", "_"]))),
             lambda: (pick(["call ", "phone: ", "tel. ", "mobile ", "fax "]), f"({number(3)}) {number(3)}-{number(4)}"),
-            lambda: (pick(["call ", "phone ", "tel ", "Telefon ", "cell: "]), f"0{number(pick([2, 3]))}{pick([' ', '/', '-'])}{number(3)} {number(4)}")],
+            lambda: (pick(["call ", "phone ", "tel ", "Telefon ", "cell: "]), f"0{number(pick([2, 3]))}{pick([' ', '/', '-'])}{number(3)} {number(4)}"),
+            lambda: (pick(["ip ", "host ", "server ", "from ", "ping ", ""]), pick([addresses_v4, addresses_v6])())],
         0: [lambda: (pick(["look ", "we met ", "it was ", "mail ", ""]), pick(no_addresses)()),
             lambda: (pick(["order ", "id ", "ref ", "total ", ""]), fours(number(16), pick([" ", "-", "", ".", "/"]))),
             lambda: (pick(["on ", "date ", "since ", ""]), f"{number(2)}{(mark := pick('./-'))}{number(2)}{mark}{number(4)}"),
             lambda: (pick(["pages ", "years ", "from ", "version ", "score ", ""]), f"{number(pick([2, 3, 4]))}{pick([' ', '-', '.', '/'])}{number(pick([2, 3, 4]))}"),
-            lambda: (pick(["isbn ", "no ", "part ", "lot ", "# ", "$ ", ""]), f"{number(3)}-{number(pick([2, 3]))}-{number(4)}")],
+            lambda: (pick(["isbn ", "no ", "part ", "lot ", "# ", "$ ", ""]), f"{number(3)}-{number(pick([2, 3]))}-{number(4)}"),
+            lambda: (pick(["at ", "version ", "score ", "section ", "mac ", ""]), pick(no_ips)())],
     }
     rows = []
     while len(rows) < count:
@@ -205,27 +231,32 @@ def example_phrases(count: int, seed: int) -> list[tuple[str, str, Span, int]]:
     return rows
 
 
+Judge = tuple[BoostedTrees, dict[str, float]]  # with a threshold for each kind
+
+
 @cache
-def trained_judge(examples: int = 4000, false_alarms: float = 0.002) -> tuple[BoostedTrees, float]:
-    """Trees and the score above which at most ``false_alarms`` of held-back wrong spans lie."""
-    described = [(describe(text, kind, span), label) for text, kind, span, label in example_phrases(examples, 3)]
+def trained_judge(examples: int = 8000, false_alarms: float = 0.002) -> Judge:
+    """Trees, and for each kind the score above which at most ``false_alarms`` of its held-back wrong spans lie."""
+    phrases = example_phrases(examples, 3)
+    described = [(describe(text, kind, span), label) for text, kind, span, label in phrases]
     x, y = np.array([d for d, _ in described], float), np.array([label for _, label in described], float)
     train = np.arange(len(y)) % 4 > 0
     trees = BoostedTrees().fit(x[train], y[train])
-    wrong = trees.score(x[~train & (y == 0)])
-    return trees, max(0.9, float(np.quantile(wrong, 1 - false_alarms)))
+    scores, kinds = trees.score(x), np.array([kind for _, kind, _, _ in phrases])
+    wrong = {kind: scores[~train & (y == 0) & (kinds == kind)] for kind in KINDS}
+    return trees, {kind: max(0.9, float(np.quantile(own, 1 - false_alarms))) for kind, own in wrong.items()}
 
 
-def find_spans(text: str, judge: tuple[BoostedTrees, float]) -> dict[str, tuple[list[Span], list[Span]]]:
+def find_spans(text: str, judge: Judge) -> dict[str, tuple[list[Span], list[Span]]]:
     """Per kind the strict spans, and all spans: added ones overlap neither those nor one another."""
     strict = strict_spans(text)
     added: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     proposed = list(propose(text))
     if proposed:
-        trees, threshold = judge
+        trees, thresholds = judge
         taken = sorted(span for spans in strict.values() for span in spans)
         scores = trees.score(np.array([describe(text, kind, span) for kind, span in proposed], float))
-        good = sorted((-s, span, kind) for s, (kind, span) in zip(scores.tolist(), proposed) if s > threshold)
+        good = sorted((-s, span, kind) for s, (kind, span) in zip(scores.tolist(), proposed) if s > thresholds[kind])
         for _, span, kind in good:
             if all(span[1] <= start or span[0] >= end for start, end in taken):
                 taken.append(span)
@@ -270,7 +301,7 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     return docs.mapInArrow(clean, docs.schema)
 
 
-def redacted(text: str, judge: tuple[BoostedTrees, float]) -> str:
+def redacted(text: str, judge: Judge) -> str:
     spans = sorted((start, end, kind) for kind, (_, every) in find_spans(text, judge).items() for start, end in every)
     parts, at = [], 0
     for start, end, kind in spans:

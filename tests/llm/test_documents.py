@@ -161,7 +161,7 @@ def test_strict_spans_match_the_patterns(spark, small_dir):
 def test_trees_add_loosely_written_data_only():
     judge = personal_data.trained_judge()
     rows = personal_data.example_phrases(1500, seed=77)
-    scores = judge[0].score(np.array([personal_data.describe(t, k, s) for t, k, s, _ in rows], float)) > judge[1]
+    scores = judge[0].score(np.array([personal_data.describe(t, k, s) for t, k, s, _ in rows], float)) > [judge[1][k] for _, k, *_ in rows]
     truth = np.array([label for *_, label in rows], bool)
     assert scores[truth].mean() > 0.9 and scores[~truth].mean() < 0.01
     assert personal_data.redacted("call me (961) 555-6946 or ann.b@mail.org", judge) == "call me [phone] or [email]"
@@ -177,7 +177,23 @@ def test_loosely_written_addresses_are_told_from_prose():
     for text in ["look at example.org", "We met at home. It was late", "We met at noon.It rained", "3 kg @ 12.50 each", "look at the dot com bubble"]:
         assert personal_data.redacted(text, judge) == text
     kinds = {(kind, label) for _, kind, _, label in personal_data.example_phrases(400, seed=5)}
-    assert {("email", 0), ("email", 1)} <= kinds
+    assert kinds == {(kind, label) for kind in personal_data.KINDS for label in (0, 1)}
+
+
+def test_sentences_written_by_hand():
+    # Made-up people, numbers and addresses; no generator of examples had a part in these sentences.
+    judge = personal_data.trained_judge()
+    for text, redacted in [
+            ("The server 192[.]168[.]7[.]20 was down again.", "The server [ip] was down again."), ("ping 10 dot 0 dot 12 dot 7 please", "ping [ip] please"),
+            ("He logged in from 2001:db8:85a3:1234::8a2e yesterday.", "He logged in from [ip] yesterday."), ("Our IP is 81(.)22(.)130(.)4, she wrote.", "Our IP is [ip], she wrote."),
+            ("Write to ann at example dot org for details.", "Write to [email] for details."), ("bob.smith (at) mail (dot) example (dot) com", "[email]"),
+            ("Call (212) 555-0188 after six.", "Call [phone] after six."), ("Telefon 030/555 1234 ab neun", "Telefon [phone] ab neun"),
+            ("Visa 4111.1111.1111.1111 was charged", "Visa [card] was charged"), ("credit card 5500_0000_0000_0004", "credit card [card]")]:
+        assert personal_data.redacted(text, judge) == redacted
+    for text in ["The race began at 12:30:45 sharp.", "Use std::vector and a::b in C++.", "MAC 0a:1b:2c:3d:4e:5f is not an address.", "abc::def is a name",
+                 "See section 1. 2. 3. 4 of the manual.", "on 12.10.2020 the pages 12-15 were lost", "order 1234-5678-1234-5678", "Ratio 3:2:1 of flour",
+                 "Version 4 dot 2 is out, isbn 978-12-3456", "He won 6:4 3:6 7:5", "The end ::", "John 3:16:18 said"]:
+        assert personal_data.redacted(text, judge) == text
 
 
 def test_redaction_keeps_rows_and_columns(spark):
