@@ -1,6 +1,8 @@
 """Plan shape: built-in expressions only in metric and quality plans, filters reach the scan,
-players joined only when a player attribute is asked for, and top-k without a global sort."""
+players joined only when a player attribute is asked for, top-k without a global sort, and long texts and
+vectors shuffled no more often than needed."""
 
+from courtlens.plans import matches as PT
 from courtlens.plans import metrics as PM
 from courtlens.plans import quality as PQ
 from courtlens.plans import reports as PR
@@ -35,3 +37,12 @@ def test_filter_pushed_to_scan(spark, small_dir):
 def test_top_k_without_global_sort(spark, small_dir):
     text = plan(PR.biggest_upsets(spark, small_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_matches_meet_their_summaries_without_prompts(spark, small_dir, scratch):
+    node = PT.generate_match_summaries(spark, small_dir, store_dir=f"{scratch}/store")._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    carried = node.children().head().output()
+    names = {carried.apply(i).name() for i in range(carried.size())}
+    assert "match_id" in names and "prompt" not in names
