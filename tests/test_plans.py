@@ -2,6 +2,9 @@
 players joined only when a player attribute is asked for, top-k without a global sort, and long texts and
 vectors shuffled no more often than needed."""
 
+import pytest
+
+from courtlens.operators import search as S
 from courtlens.plans import matches as PT
 from courtlens.plans import metrics as PM
 from courtlens.plans import quality as PQ
@@ -12,6 +15,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as they are planned for large tables."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_metric_and_quality_plans_have_no_python(spark, small_dir):
     for df in [PM.metrics_by_surface(spark, small_dir), PM.metrics_by_winner_country(spark, small_dir),
                PQ.dq_expectation_report(spark, small_dir)]:
@@ -46,3 +59,11 @@ def test_matches_meet_their_summaries_without_prompts(spark, small_dir, scratch)
     carried = node.children().head().output()
     names = {carried.apply(i).name() for i in range(carried.size())}
     assert "match_id" in names and "prompt" not in names
+
+
+def test_index_refresh_shuffles_vectors_once(spark, no_broadcast):
+    corpus = spark.createDataFrame([("t", "1", "a b", *["x"] * 5)], ", ".join(f"{c} string" for c in S.CORPUS_COLUMNS))
+    index = spark.createDataFrame([("t", "1", "0", "hashing-tf-256", [1.0])],
+                                  "tournament_id string, match_id string, text_sha256 string, embedding_model string, embedding array<float>")
+    # Kept and new rows each read one shuffle of the corpus and one of the index.
+    assert plan(S.refresh_index(corpus, index)).count("Exchange hashpartitioning") == 4
