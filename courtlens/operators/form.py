@@ -47,32 +47,25 @@ def _records(matches: DataFrame) -> DataFrame:
         (F.col("day") - F.max("day").over(before)).cast("bigint").alias("days_since_last"))
 
 
-def _meetings(matches: DataFrame) -> DataFrame:
-    """Per pair of players and date of a meeting: what each had won against the other before."""
-    daily = (matches.groupBy(F.least("winner_id", "loser_id").alias("one"), F.greatest("winner_id", "loser_id").alias("other"), "match_date")
-             .agg(F.count_if(F.col("winner_id") < F.col("loser_id")).alias("by_one"),
-                  F.count_if(F.col("winner_id") > F.col("loser_id")).alias("by_other")))
-    before = (Window.partitionBy("one", "other").orderBy(F.unix_date("match_date"))
+def _with_meetings(matches: DataFrame) -> DataFrame:
+    """``matches`` with what each of the two players had won against the other before that date."""
+    before = (Window.partitionBy(F.least("winner_id", "loser_id"), F.greatest("winner_id", "loser_id")).orderBy(F.unix_date("match_date"))
               .rangeBetween(Window.unboundedPreceding, -1))
-    return daily.select("one", "other", "match_date", _count(F.sum("by_one").over(before), "by_one"),
-                        _count(F.sum("by_other").over(before), "by_other"))
+    first = F.col("winner_id") < F.col("loser_id")
+    by_one, by_other = F.count_if(first).over(before), F.count_if(~first).over(before)
+    return matches.withColumns({"winner_meeting_wins": F.when(first, by_one).otherwise(by_other),
+                                "loser_meeting_wins": F.when(first, by_other).otherwise(by_one)})
 
 
 def pre_match_form(matches: DataFrame) -> DataFrame:
     """``matches`` (as from :func:`played_matches`) with both players' record, form over the last 365
     days, days of rest and wins against each other.  Only matches of earlier dates count."""
-    out, records = matches, _records(matches)
+    out, records = _with_meetings(matches), _records(matches)
     for side in SIDES:
         own = records.select(F.col("player").alias(f"{side}_id"), "match_date",
                              *[F.col(name).alias(f"{side}_{name}") for name in FORM[:-1]])
         out = out.join(own, [f"{side}_id", "match_date"])
-    met = _meetings(matches).withColumnRenamed("match_date", "met_on")
-    out = out.join(met, (F.least("winner_id", "loser_id") == met.one) & (F.greatest("winner_id", "loser_id") == met.other)
-                   & (F.col("match_date") == met.met_on))
-    first = F.col("winner_id") == F.col("one")
-    return out.withColumns({"winner_meeting_wins": F.when(first, F.col("by_one")).otherwise(F.col("by_other")),
-                            "loser_meeting_wins": F.when(first, F.col("by_other")).otherwise(F.col("by_one"))}) \
-        .select(*matches.columns, *[f"{side}_{name}" for side in SIDES for name in FORM])
+    return out.select(*matches.columns, *[f"{side}_{name}" for side in SIDES for name in FORM])
 
 
 # ---- chance to win ---------------------------------------------------------------------------------

@@ -2,8 +2,11 @@
 players joined only when a player attribute is asked for, top-k without a global sort, and long texts and
 vectors shuffled no more often than needed."""
 
+import datetime as dt
+
 import pytest
 
+from courtlens.operators import form as FM
 from courtlens.operators import search as S
 from courtlens.plans import matches as PT
 from courtlens.plans import metrics as PM
@@ -61,6 +64,12 @@ def test_matches_meet_their_summaries_without_prompts(spark, small_dir, scratch)
     assert "match_id" in names and "prompt" not in names
 
 
+def test_form_joins_only_the_records_of_both_players(spark):
+    played = spark.createDataFrame([("t", "1", dt.date(2001, 1, 1), "a", "b")],
+                                   "tournament_id string, match_id string, match_date date, winner_id string, loser_id string")
+    assert FM.pre_match_form(played)._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
+
+
 def test_index_refresh_shuffles_vectors_once(spark, no_broadcast):
     corpus = spark.createDataFrame([("t", "1", "a b", *["x"] * 5)], ", ".join(f"{c} string" for c in S.CORPUS_COLUMNS))
     index = spark.createDataFrame([("t", "1", "0", "hashing-tf-256", [1.0])],
