@@ -5,13 +5,16 @@ vectors shuffled no more often than needed."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtlens.operators import form as FM
 from courtlens.operators import search as S
+from courtlens.operators.summaries import summary_prompt
 from courtlens.plans import matches as PT
 from courtlens.plans import metrics as PM
 from courtlens.plans import quality as PQ
 from courtlens.plans import reports as PR
+from courtlens.plans.common import enriched_df, with_percentages_df
 
 
 def plan(df) -> str:
@@ -76,3 +79,9 @@ def test_index_refresh_shuffles_vectors_once(spark, no_broadcast):
                                   "tournament_id string, match_id string, text_sha256 string, embedding_model string, embedding array<float>")
     # Kept and new rows each read one shuffle of the corpus and one of the index.
     assert plan(S.refresh_index(corpus, index)).count("Exchange hashpartitioning") == 4
+
+
+def test_summaries_and_prompts_are_built_by_methods_that_java_compiles(spark, small_dir):
+    for built in (enriched_df(spark, small_dir), with_percentages_df(spark, small_dir).select(F.sha2(summary_prompt(), 256))):
+        stages = built._jdf.queryExecution().debug().codegenToSeq()
+        assert all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
