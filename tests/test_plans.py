@@ -85,3 +85,11 @@ def test_summaries_and_prompts_are_built_by_methods_that_java_compiles(spark, sm
     for built in (enriched_df(spark, small_dir), with_percentages_df(spark, small_dir).select(F.sha2(summary_prompt(), 256))):
         stages = built._jdf.queryExecution().debug().codegenToSeq()
         assert all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
+
+
+def test_search_sends_vectors_without_their_zeros(spark):
+    texts = spark.createDataFrame([("2020-1", "1", "a long final")], "tournament_id string, match_id string, match_summary string")
+    index = S.HashingEmbedder().embed(texts, "match_summary")
+    requests = index.select(F.lit(1).cast("bigint").alias("request_id"), F.lit(1).cast("bigint").alias("k"), F.col("embedding").alias("qvec"))
+    sent = S._dealt(index, requests, 2, []).select("asks", "part", "size", F.size("dims"), F.size("vector")).collect()
+    assert len(sent) == 3 and {tuple(r[2:]) for r in sent} == {(256, 2, 2)}
