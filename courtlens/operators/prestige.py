@@ -18,6 +18,24 @@ ROUNDS = 6  # rounds between two stored tables
 _MATCH = ["tournament_id", "match_id", "winner_id", "loser_id"]
 
 
+def _later(passed: DataFrame, rated: DataFrame, rounds: int) -> DataFrame:
+    """The values after some more rounds, with those of the two rounds before."""
+    own = F.col("giver") == F.col("taker")
+    for _ in range(rounds):
+        rated = (passed.join(rated, "giver").groupBy("taker").agg(
+            (1 + PASSED_ON * F.sum(F.col("share") * F.col("value"))).alias("value"), F.max(F.when(own, F.col("value"))).alias("last"),
+            F.max(F.when(own, F.col("last"))).alias("older")).withColumnRenamed("taker", "giver"))
+    return rated
+
+
+def _by_giver(passed: DataFrame) -> DataFrame:
+    """Kept where the values of a round arrive, in their order: so a round moves and sorts only what is passed on."""
+    parts = int(passed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = passed.repartition(parts, "giver").sortWithinPartitions("giver").persist()
+    kept.count()  # only rows that are already kept count as dealt out and sorted when a round is planned
+    return kept
+
+
 def player_prestige(clean: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """``player_id``, ``wins``, ``losses`` and ``prestige`` of everyone in a match of two different
     players.  Rounds end when the changes of one, summed over all players, are below ``tolerance``."""
@@ -31,16 +49,11 @@ def player_prestige(clean: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     passed = beaten.join(players.select(F.col("player_id").alias("loser_id"), "losses"), "loser_id").select(
         F.col("loser_id").alias("giver"), F.col("winner_id").alias("taker"), (F.col("n") / F.col("losses")).alias("share"))
     # Everyone passes nothing to themselves as well: so no one drops out, and each row sees its last value.
-    passed = materialize(passed.unionByName(players.select(F.col("player_id").alias("giver"), F.col("player_id").alias("taker"),
-                                                           F.lit(0.0).alias("share"))), run_dir(spark, "prestige"))
-    own = F.col("giver") == F.col("taker")
+    passed = _by_giver(materialize(passed.unionByName(players.select(F.col("player_id").alias("giver"), F.col("player_id").alias("taker"),
+                                                           F.lit(0.0).alias("share"))), run_dir(spark, "prestige")))
     rated = players.select(F.col("player_id").alias("giver"), F.lit(1.0).alias("value"), F.lit(0.0).alias("last"))
     while True:
-        for _ in range(ROUNDS):
-            rated = (passed.join(rated, "giver").groupBy("taker").agg(
-                (1 + PASSED_ON * F.sum(F.col("share") * F.col("value"))).alias("value"), F.max(F.when(own, F.col("value"))).alias("last"),
-                F.max(F.when(own, F.col("last"))).alias("older")).withColumnRenamed("taker", "giver"))
-        rated = materialize(rated, run_dir(spark, "prestige"))
+        rated = materialize(_later(passed, rated, ROUNDS), run_dir(spark, "prestige"))
         total, change, gain, before = rated.agg(F.sum("value"), F.sum(F.abs(F.col("value") - F.col("last"))), F.sum(F.col("value") - F.col("last")),
                                                 F.sum(F.col("last") - F.col("older"))).first()
         if total is None or change < tolerance * total:
@@ -49,5 +62,6 @@ def player_prestige(clean: DataFrame, tolerance: float = 1e-9) -> DataFrame:
         factor = gain / before if before else 0.0
         ahead = factor / (1 - factor) if 0 < factor <= PASSED_ON else 0.0
         rated = rated.select("giver", (F.col("value") + ahead * (F.col("value") - F.col("last"))).alias("value"), "last")
+    passed.unpersist()
     return players.join(rated.select(F.col("giver").alias("player_id"), (F.col("value") / F.lit(total)).alias("prestige")), "player_id") \
         .select("player_id", "wins", "losses", "prestige")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlens.operators import form as FM
+from courtlens.operators import prestige as PG
 from courtlens.operators import search as S
 from courtlens.operators.summaries import summary_prompt
 from courtlens.plans import matches as PT
@@ -87,6 +88,14 @@ def test_summaries_and_prompts_are_built_by_methods_that_java_compiles(spark, sm
         assert all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
 
 
+def test_a_round_of_prestige_shuffles_only_what_is_passed_on(spark, no_broadcast, scratch):
+    spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "giver string, taker string, share double").write.parquet(f"{scratch}/passed")
+    passed = PG._by_giver(spark.read.parquet(f"{scratch}/passed"))
+    rated = spark.createDataFrame([("a", 1.0, 0.0)], "giver string, value double, last double")
+    assert plan(PG._later(passed, rated, 3)).count("ENSURE_REQUIREMENTS") == 3 + 1  # and the first values
+    passed.unpersist()
+
+
 def test_search_sends_vectors_without_their_zeros(spark):
     texts = spark.createDataFrame([("2020-1", "1", "a long final")], "tournament_id string, match_id string, match_summary string")
     index = S.HashingEmbedder().embed(texts, "match_summary")
